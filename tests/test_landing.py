@@ -14,10 +14,10 @@ def _rows(df):
     return [r.asDict() for r in df.collect()]
 
 
-@pytest.fixture(scope="module")
-def messages(spark, sf0001, odd_dir):
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def messages(request, spark, sf0001, odd_dir):
     json_body.prepare_session(spark)
-    return read_messages(spark, sf0001).unionByName(read_messages(spark, odd_dir))
+    return read_messages(spark, sf0001 if request.param == "sf0.001" else odd_dir)
 
 
 def test_reject_reasons_match_strict_json(spark, messages):

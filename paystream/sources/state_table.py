@@ -1,0 +1,57 @@
+"""A keyed table kept as numbered versions on shared storage.
+
+Each merge writes a complete new version next to the old ones and then records it as current, so a reader never
+sees a half-written table, and a merge that fails midway leaves the previous version current. The version marker
+is the only thing written after the data.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def current_version(spark: SparkSession, root: str) -> int:
+    """Number of the current version; 0 when the table has none yet."""
+    fs, hpath = _fs(spark, f"{root.rstrip('/')}/_current")
+    if not fs.exists(hpath):
+        return 0
+    stream = fs.open(hpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream)
+        )
+        return int(reader.readLine().strip())
+    finally:
+        stream.close()
+
+
+def _set_current(spark: SparkSession, root: str, version: int) -> None:
+    fs, hpath = _fs(spark, f"{root.rstrip('/')}/_current")
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(str(version).encode()))
+    finally:
+        out.close()
+
+
+def read(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    """The current version, or None when nothing was written yet."""
+    version = current_version(spark, root)
+    if version == 0:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{root.rstrip('/')}/version={version}")
+
+
+def write(spark: SparkSession, root: str, df: DataFrame) -> int:
+    """Write ``df`` as the next version and make it current; returns its number."""
+    version = current_version(spark, root) + 1
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/version={version}")
+    _set_current(spark, root, version)
+    return version

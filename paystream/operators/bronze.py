@@ -87,14 +87,15 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 
 
 def latest_per_key(log: DataFrame) -> DataFrame:
-    """The snapshot: for each (hour, record id) of accepted log rows, the body of the last write.
+    """The snapshot: for each (hour, record id) of accepted log rows, the body of the last write and the topic it
+    came from.
 
     Copies of one message are identical, so no separate de-duplication is needed before this aggregation; the
     aggregation combines map-side, so a hot hour or a shared record id such as ``None`` does not pile up rows.
     """
     accepted = log.where(F.col("reject_reason").isNull())
     order = F.struct(*[F.col(c) for c in WRITE_ORDER])
-    winner = F.max_by(F.struct(F.col("raw_json"), F.col("time_fallback")), order)
+    winner = F.max_by(F.struct(F.col("raw_json"), F.col("time_fallback"), F.col("topic")), order)
     return (
         accepted.groupBy(*HOUR_COLUMNS, "record_id")
         .agg(winner.alias("_w"))
@@ -104,6 +105,7 @@ def latest_per_key(log: DataFrame) -> DataFrame:
             object_key().alias("object_key"),
             F.translate(F.col("_w.raw_json"), "\r\n", "  ").alias("body"),
             F.col("_w.time_fallback").alias("time_fallback"),
+            F.col("_w.topic").alias("topic"),
         )
     )
 

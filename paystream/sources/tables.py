@@ -45,3 +45,8 @@ def stream_message_files(spark: SparkSession, path: str, max_files_per_trigger:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def write_topic(messages: DataFrame, options: dict[str, str], fmt: str = "kafka") -> None:
+    """Send (key, value) messages to a topic through a Spark sink; a failed send fails the job."""
+    messages.write.format(fmt).options(**options).save()

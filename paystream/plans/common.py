@@ -30,15 +30,21 @@ def dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint directory (``spark.checkpoint.dir``); a local session without one gets a
+    fresh temporary folder."""
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = tempfile.mkdtemp(prefix="paystream-")
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A folder for a job's stored output under the session's shared checkpoint directory.
 
     The cluster names that directory in ``spark.checkpoint.dir``; only when it is unset (a local session) is a
     fresh temporary folder taken and registered as the checkpoint directory.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="paystream-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir()
+    root = ensure_checkpoint_dir(spark)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=root) if root.startswith("/") else f"{root.rstrip('/')}/{name}"

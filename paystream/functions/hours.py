@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ISO date, optionally followed by T or a blank, a time, and Z or a +HH:MM offset.
@@ -47,3 +47,20 @@ def hour_columns(event_time: Column, broker_time: Column) -> dict[str, Column]:
         "hour": F.lpad(F.hour(clock).cast("string"), 2, "0"),
         "time_fallback": written.isNull(),
     }
+
+
+def with_hour_columns(df: DataFrame, event_time: Column, broker_time: Column) -> DataFrame:
+    """``df`` with the columns of ``hour_columns``; the clock is computed once per row as its own column."""
+    staged = df.withColumn("_written", written_wall_clock(event_time)).withColumn(
+        "_clock", F.coalesce(F.col("_written"), utc_wall_clock(broker_time))
+    )
+    clock = F.col("_clock")
+    return staged.withColumns(
+        {
+            "year": F.year(clock).cast("string"),
+            "month": F.date_format(clock, "MM"),
+            "day": F.date_format(clock, "dd"),
+            "hour": F.date_format(clock, "HH"),
+            "time_fallback": F.col("_written").isNull(),
+        }
+    ).drop("_written", "_clock")

@@ -30,15 +30,19 @@ def decoded_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def is_single_json_value(text: Column) -> Column:
+def is_single_json_value(text: Column, parsed: Column | None = None) -> Column:
     """True when the text, blanks around it allowed, holds exactly one JSON value.
 
     Wrapping the text in brackets must give a one-element array, and appending a second element must give two.
-    The second check catches text that closes the array early, such as ``1],[2``.
+    The second check catches text that closes the array early, such as ``1],[2``, and text with trailing content.
+    When the VARIANT parse of the text (``parsed``) succeeded, the text starts with one complete value, so the
+    second check alone decides and the first parse is skipped.
     """
     one = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT))
     two = F.size(F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", _STRICT))
-    return F.coalesce((one == 1) & (two == 2), F.lit(False))
+    if parsed is None:
+        return F.coalesce((one == 1) & (two == 2), F.lit(False))
+    return F.coalesce(F.when(parsed.isNotNull(), two == 2).otherwise((one == 1) & (two == 2)), F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:
@@ -46,13 +50,18 @@ def is_json_object(text: Column) -> Column:
     return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
 
 
-def reject_reason(value: Column) -> Column:
-    """Why a message cannot land: null_value, invalid_utf8, invalid_json, not_object; NULL when it lands."""
-    text = decoded_text(value)
+def reject_reason(value: Column, text: Column | None = None, body: Column | None = None) -> Column:
+    """Why a message cannot land: null_value, invalid_utf8, invalid_json, not_object; NULL when it lands.
+
+    ``text`` and ``body`` may pass the already decoded text and its VARIANT parse, which shortens the validity
+    check for the texts it reads (see ``is_single_json_value``).
+    """
+    text = decoded_text(value) if text is None else text
+    parsed = parse_body(text) if body is None else body
     return (
         F.when(value.isNull(), F.lit("null_value"))
         .when(text.isNull(), F.lit("invalid_utf8"))
-        .when(~is_single_json_value(text), F.lit("invalid_json"))
+        .when(~is_single_json_value(text, parsed), F.lit("invalid_json"))
         .when(~is_json_object(text), F.lit("not_object"))
     )
 

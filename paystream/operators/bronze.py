@@ -34,11 +34,11 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     Accepted messages take their hour from the event_time string they carry; rejects and bodies without a usable
     time take the broker time in UTC. raw_json is kept for accepted, invalid_json and not_object messages.
     """
-    text = json_body.decoded_text(F.col("value"))
     staged = (
-        messages.withColumn("reject_reason", json_body.reject_reason(F.col("value")))
-        .withColumn("raw_json", text)
-        .withColumn("_body", F.when(F.col("reject_reason").isNull(), json_body.parse_body(F.col("raw_json"))))
+        messages.withColumn("raw_json", json_body.decoded_text(F.col("value")))
+        .withColumn("_parsed", json_body.parse_body(F.col("raw_json")))
+        .withColumn("reject_reason", json_body.reject_reason(F.col("value"), F.col("raw_json"), F.col("_parsed")))
+        .withColumn("_body", F.when(F.col("reject_reason").isNull(), F.col("_parsed")))
     )
     accepted = F.col("reject_reason").isNull()
     event_time = F.when(
@@ -48,14 +48,14 @@ def classify_messages(messages: DataFrame) -> DataFrame:
             F.when(F.col("_body").isNull(), json_body.fallback_field(F.col("raw_json"), "event_time", "string")),
         ),
     )
-    hour_cols = hours.hour_columns(event_time, F.col("timestamp"))
+    with_time = staged.withColumn("_event_time", event_time)
     return (
-        staged.withColumn(
+        hours.with_hour_columns(with_time, F.col("_event_time"), F.col("timestamp"))
+        .withColumn(
             "record_id",
             F.when(accepted, json_body.record_id(F.col("_body"), F.col("raw_json"), position_text())),
         )
-        .withColumns(hour_cols)
-        .drop("_body")
+        .drop("_body", "_parsed", "_event_time")
     )
 
 

@@ -165,3 +165,57 @@ def accounts_after_load(spark: SparkSession, root: str) -> DataFrame:
 
 def merchants_after_load(spark: SparkSession, root: str) -> DataFrame:
     return state_table.read(spark, f"{_load_all(spark, root)}/merchants")
+
+
+# Reference SQL of the simpler dimension jobs, over views named after the tables; the tests run it with DuckDB
+# and compare its rows with the Spark jobs.
+TABLE_COUNTS_SQL = """
+SELECT 'customers' AS table_name, COUNT(*) AS row_count FROM customers
+UNION ALL SELECT 'accounts', COUNT(*) FROM accounts
+UNION ALL SELECT 'merchants', COUNT(*) FROM merchants
+"""
+
+NEXT_DIMENSION_IDS_SQL = """
+SELECT 'customers' AS table_name, COALESCE(MAX(customer_id), 0) + 1 AS next_id FROM customers
+UNION ALL SELECT 'accounts', COALESCE(MAX(account_id), 0) + 1 FROM accounts
+UNION ALL SELECT 'merchants', COALESCE(MAX(merchant_id), 0) + 1 FROM merchants
+"""
+
+ORPHAN_ACCOUNTS_SQL = """
+SELECT a.account_id, a.customer_id
+FROM accounts a
+WHERE a.customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = a.customer_id)
+"""
+
+NEW_BATCH_CUSTOMERS_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM customer_batches WHERE customer_id IS NOT NULL),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY batch_id, batch_row) AS rn FROM rows
+)
+SELECT customer_id, first_name, last_name, email, city, country, customer_segment, risk_score, created_at
+FROM ranked
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = ranked.customer_id)
+"""
+
+NUMBERED_NEW_CUSTOMERS_SQL = """
+WITH rows AS (SELECT DISTINCT batch_id, batch_row FROM customer_batches WHERE customer_id IS NULL)
+SELECT batch_id, batch_row,
+       (SELECT COALESCE(MAX(customer_id), 0) FROM customers) + ROW_NUMBER() OVER (ORDER BY batch_id, batch_row)
+         AS customer_id
+FROM rows
+"""
+
+DRAWN_PARENTS_SQL = """
+WITH rows AS (SELECT DISTINCT batch_id, batch_row FROM account_batches WHERE customer_id IS NULL),
+parents AS (
+  SELECT customer_id, ROW_NUMBER() OVER (ORDER BY customer_id) AS k
+  FROM (SELECT DISTINCT customer_id FROM customers WHERE customer_id IS NOT NULL)
+),
+n AS (SELECT COUNT(*) AS n FROM parents)
+SELECT r.batch_id, r.batch_row, p.customer_id
+FROM rows r, n
+JOIN parents p
+  ON p.k = ('0x' || SUBSTR(MD5('parent:' || r.batch_id || ':' || r.batch_row), 1, 8))::UBIGINT % n.n + 1
+WHERE n.n > 0
+"""

@@ -139,36 +139,54 @@ def event_instant(event_time: Column) -> Column:
 def customer_velocity(landed: DataFrame, span_minutes: int = 10) -> DataFrame:
     """Each customer's largest number of transactions within any span of ``span_minutes`` minutes.
 
-    A range frame over the ordered instants counts, for each record, the records in [t, t + span); the frame is
-    evaluated in one pass over each customer's sorted rows.
+    Time is cut into buckets one span wide. Each record is counted against the records of its own bucket and of
+    the next one, which hold every record that can fall in [t, t + span); so each window runs over at most two
+    buckets of one customer, and a customer with a huge history is spread over many small tasks. A range frame
+    over the ordered instants counts, for each record, the records in [t, t + span).
     """
     span = span_minutes * 60 * 1_000_000
-    timed = landed.where(F.col("customer_id").isNotNull() & ~F.col("time_fallback")).withColumn(
-        "_t", F.unix_micros(event_instant(F.regexp_replace(F.col("event_time"), " ", "T")))
+    timed = (
+        landed.where(F.col("customer_id").isNotNull() & ~F.col("time_fallback"))
+        .withColumn("_t", F.unix_micros(event_instant(F.regexp_replace(F.col("event_time"), " ", "T"))))
+        .where(F.col("_t").isNotNull())
+        .select("customer_id", "_t", F.floor(F.col("_t") / span).alias("_home"))
     )
-    frame = Window.partitionBy("customer_id").orderBy("_t").rangeBetween(0, span - 1)
+    # Every record appears in its own bucket (as an anchor) and in the previous bucket (as a neighbour only).
+    spread = timed.withColumn("_anchor", F.lit(True)).withColumn("_b", F.col("_home")).unionByName(
+        timed.withColumn("_anchor", F.lit(False)).withColumn("_b", F.col("_home") - 1)
+    )
+    frame = Window.partitionBy("customer_id", "_b").orderBy("_t").rangeBetween(0, span - 1)
     return (
-        timed.where(F.col("_t").isNotNull())
-        .withColumn("_n", F.count(F.lit(1)).over(frame))
+        spread.withColumn("_n", F.count(F.lit(1)).over(frame))
+        .where(F.col("_anchor"))
         .groupBy("customer_id")
         .agg(F.max("_n").alias("max_in_10_minutes"))
     )
 
 
 def amount_outliers(landed: DataFrame, min_records: int = 5, threshold: float = 3.0) -> DataFrame:
-    """Records whose amount lies more than ``threshold`` sample standard deviations above the customer's mean."""
-    per_customer = Window.partitionBy("customer_id")
+    """Records whose amount lies more than ``threshold`` sample standard deviations above the customer's mean.
+
+    The per-customer statistics are an aggregation (combined map-side), joined back to the records; adaptive
+    execution splits a skewed customer's partition of that join.
+    """
     amount = F.col("amount").cast("double")
-    scored = (
-        landed.where(F.col("customer_id").isNotNull() & F.col("amount").isNotNull())
-        .withColumn("_n", F.count(F.lit(1)).over(per_customer))
-        .withColumn("mean_amount", F.avg(amount).over(per_customer))
-        .withColumn("stddev_amount", F.stddev_samp(amount).over(per_customer))
-        .withColumn("z", (amount - F.col("mean_amount")) / F.col("stddev_amount"))
+    rows = landed.where(F.col("customer_id").isNotNull() & F.col("amount").isNotNull())
+    stats = (
+        rows.groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.avg(amount).alias("mean_amount"),
+            F.stddev_samp(amount).alias("stddev_amount"),
+        )
+        .where((F.col("_n") >= min_records) & (F.col("stddev_amount") > 0))
+    )
+    scored = rows.join(stats, "customer_id").withColumn(
+        "z", (amount - F.col("mean_amount")) / F.col("stddev_amount")
+    )
+    return scored.where(F.col("z") > threshold).select(
+        *HOUR_COLUMNS, "record_id", "customer_id", "amount", "mean_amount", "stddev_amount", "z"
     )
-    return scored.where(
-        (F.col("_n") >= min_records) & (F.col("stddev_amount") > 0) & (F.col("z") > threshold)
-    ).select(*HOUR_COLUMNS, "record_id", "customer_id", "amount", "mean_amount", "stddev_amount", "z")
 
 
 def dormant_accounts(landed: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,20 +33,22 @@ def dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint directory (``spark.checkpoint.dir``); a local session without one gets a
-    fresh temporary folder."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="paystream-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint directory, which the cluster names in ``spark.checkpoint.dir``.
 
+    Only a session within one process may lack it and then gets a fresh temporary folder; on a cluster such a
+    folder would lie on one machine's disk, so the job stops with a message instead.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            if not re.match(r"local(\[|$)", context.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+            root = tempfile.mkdtemp(prefix="paystream-")
+        context.setCheckpointDir(root)
+    return context.getCheckpointDir()
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A folder for a job's stored output under the session's shared checkpoint directory.
 
-    The cluster names that directory in ``spark.checkpoint.dir``; only when it is unset (a local session) is a
-    fresh temporary folder taken and registered as the checkpoint directory.
-    """
-    root = ensure_checkpoint_dir(spark)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root) if root.startswith("/") else f"{root.rstrip('/')}/{name}"
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A path of its own for a job's stored output, under the shared checkpoint directory."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

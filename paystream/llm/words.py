@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Characters of text turned into arrays at once.
-PART = 1 << 20
+PART = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 

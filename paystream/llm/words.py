@@ -43,19 +43,23 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """``hashes`` of words in order, the ``row`` each belongs to, and where it begins and ends in its part of text."""
+    """``hashes`` of words in order, the ``row`` each belongs to, and where it begins and ends in its part of text.
+
+    ``prefixes`` has a row of hashes for each prefix length asked for.
+    """
 
     hashes: np.ndarray
     row: np.ndarray
     start: np.ndarray
     end: np.ndarray
+    prefixes: np.ndarray
 
 
 def points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def split_words(rows: list[int], texts: list[str]) -> Words:
+def split_words(rows: list[int], texts: list[str], prefixes: tuple[int, ...] = ()) -> Words:
     """Words are runs of letters and digits, compared in lower case."""
     joined = points("\n".join([*texts, ""]))
     begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
@@ -67,7 +71,15 @@ def split_words(rows: list[int], texts: list[str]) -> Words:
     sums = np.zeros(len(chars) + 1, np.uint64)
     np.cumsum(chars * powers(_BASE, size)[: len(chars)], dtype=np.uint64, out=sums[1:])
     owner = np.searchsorted(begins, start, "right") - 1
-    return Words(mixed((sums[end] - sums[start]) * powers(_INVERSE, size)[start]), np.asarray(rows, np.int64)[owner], start - begins[owner], end - begins[owner])
+    back = powers(_INVERSE, size)[start]
+    begun = [mixed((sums[np.minimum(start + n, end)] - sums[start]) * back + np.uint64(n)) for n in prefixes]
+    return Words(
+        mixed((sums[end] - sums[start]) * back),
+        np.asarray(rows, np.int64)[owner],
+        start - begins[owner],
+        end - begins[owner],
+        np.array(begun, np.uint64).reshape(len(prefixes), len(start)),
+    )
 
 
 def parts(texts: pa.Array, overlap: int = 0) -> Iterator[tuple[list[int], list[str], list[int]]]:

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 MAX_CHARS = 100_000
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learning: Column, per_label: int) -> tuple[list[str], np.ndarray]:
-    """Texts and their labels (0 or 1), at most ``per_label`` of either, drawn by a hash of their doc_id.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learning: Column, per_label: int) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Texts, their labels (0 or 1) and how many labelled documents each stands for.
+
+    At most ``per_label`` texts of either label are drawn, by a hash of their doc_id.
 
     ``learning`` is a condition on doc_id for the rows that may be used. Rows without a label or text are left out.
     """
@@ -22,7 +24,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learning: Co
     chosen = reduce(DataFrame.union, [known.where(F.col("label") == value).orderBy(*draw).limit(per_label) for value in (0, 1)])
     texts = docs.select("doc_id", "text").where(F.length("text") <= MAX_CHARS).join(chosen, "doc_id")
     rows = texts.select("doc_id", "text", "label").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return rows["text"].to_pylist(), rows["label"].to_numpy().astype(float)
+    found = rows["label"].to_numpy()
+    totals = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
+    stands_for = np.array([totals[value] / (found == value).sum() for value in found.tolist()])
+    return rows["text"].to_pylist(), found.astype(float), stands_for
 
 
 def adam(weights: list[np.ndarray], gradients, steps: int, rate: float) -> list[np.ndarray]:

@@ -115,7 +115,7 @@ def score_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, learn
     of label is missing, every score is the other kind. Repeated rows are scored alike; an empty table gives no rows;
     further columns are ignored.
     """
-    texts, known = labelled_sample(docs, labels, "quality", learning, per_label)
+    texts, known, _ = labelled_sample(docs, labels, "quality", learning, per_label)
     if not len(known) or known.min() == known.max():
         return docs.select("doc_id", F.lit(float(known[0]) if len(known) else 1.0).alias("score"))
     shared = spark.sparkContext.broadcast(fit(texts, known))

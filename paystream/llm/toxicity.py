@@ -27,8 +27,8 @@ WEIGHT_BITS = 18
 CHAIN = 64
 PER_LABEL = 2_000
 TOXIC_FROM = 0.3
-#: A telltale feature occurs at most so often per clean document as per toxic one.
-CLEAN_SHARE = 0.1
+#: How often as usual in clean documents a feature must occur in toxic ones before it tells anything.
+CHANCE = 3.0
 
 
 def features(words: Words) -> np.ndarray:
@@ -48,13 +48,14 @@ def telltales(found: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.ndarr
     are thus never chosen when a common feature explains these documents.
     """
     size = 1 << WEIGHT_BITS
-    in_toxic, in_clean = (np.bincount(found[:, toxic[doc] == side].ravel(), minlength=size) / max((toxic == side).sum(), 1) for side in (True, False))
-    pure = in_clean <= CLEAN_SHARE * in_toxic
-    useful = [row[mask] + doc[mask] * size for row in found for mask in [toxic[doc] & pure[row]]]
-    owner, feature = np.divmod(np.unique(np.concatenate(useful)), size)
+    clean = np.zeros(size)
+    for side in (False, True):
+        owner, feature = np.divmod(np.unique(np.concatenate([row[mask] + doc[mask] * size for row in found for mask in [toxic[doc] == side]])), size)
+        if not side:
+            clean = np.bincount(feature, minlength=size) * (CHANCE * toxic.sum() / max((~toxic).sum(), 1))
     chosen, least = np.zeros(size, bool), max(4, toxic.sum() // 100)
     while len(feature):
-        counts = np.bincount(feature, minlength=size)
+        counts = np.bincount(feature, minlength=size) - clean
         best = int(counts.argmax())
         if counts[best] < least:
             break
@@ -121,7 +122,7 @@ def evidence(about: np.ndarray) -> np.ndarray:
     return np.column_stack([np.log(highest / (1 - highest)) / 3, np.log1p(about[:, 1]), np.ones(len(about))])
 
 
-def fit(texts: list[str], labels: np.ndarray, steps: int = 30) -> Field:
+def fit(texts: list[str], labels: np.ndarray, stands_for: np.ndarray, steps: int = 30) -> Field:
     """Learns the field from the words marked by telltale features, then the score from the documents' labels."""
     found, rows = [], []
     for part_rows, part_texts, _ in parts(pa.array(texts, pa.string())):
@@ -150,7 +151,7 @@ def fit(texts: list[str], labels: np.ndarray, steps: int = 30) -> Field:
     known = evidence(summary(toxic, row, len(texts)))
 
     def slope(weights):
-        return [known.T @ (sigmoid(known @ weights[0]) - labels) / len(labels) + 1e-4 * weights[0]]
+        return [known.T @ ((sigmoid(known @ weights[0]) - labels) * stands_for) / stands_for.sum() + 1e-4 * weights[0]]
 
     return Field(weights[0].astype(np.float32), weights[1], adam([np.zeros(3)], slope, 400, 0.1)[0])
 
@@ -174,11 +175,11 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, lear
     missing, every score is the other kind. Repeated rows are scored alike; an empty table gives no rows; further columns
     are ignored.
     """
-    texts, known = labelled_sample(docs, labels, "toxic", learning, per_label)
+    texts, known, stands_for = labelled_sample(docs, labels, "toxic", learning, per_label)
     if not len(known) or known.min() == known.max():
         spans = F.array().cast("array<struct<start:bigint,stop:bigint,toxic:double>>")
         return docs.select("doc_id", F.lit(float(known[0]) if len(known) else 0.0).alias("score"), spans.alias("spans"))
-    shared = spark.sparkContext.broadcast(fit(texts, known))
+    shared = spark.sparkContext.broadcast(fit(texts, known, stands_for))
     kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("toxic", pa.float64())]))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -137,17 +137,17 @@ def decode(tokens: DataFrame, rank_file: str) -> DataFrame:
     return tokens.mapInArrow(scan, f"{schema}, decoded binary")
 
 
+def checked_tokens(docs: DataFrame, rank_file: str) -> DataFrame:
+    """Per document doc_id, ids, n_tokens and the SHA-256 of the text that the ids decode to."""
+    tokens = decode(encode(docs, rank_file), rank_file)
+    return tokens.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def joined_ids(ids: Column) -> Column:
     return F.array_join(ids.cast("array<string>"), " ")
 
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tokens of every document, with digests of the ids and of the text they decode to."""
-    ranks = default_rank_file()
-    tokens = decode(encode(read_table(spark, sf_dir, "documents"), ranks), ranks)
-    return tokens.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(joined_ids(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    tokens = checked_tokens(read_table(spark, sf_dir, "documents"), default_rank_file())
+    return tokens.select("doc_id", "n_tokens", F.sha2(joined_ids(F.col("ids")), 256).alias("ids_sha256"), "decoded_sha256")

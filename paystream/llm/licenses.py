@@ -7,6 +7,7 @@ template's, the two texts are aligned within a narrow band, which tolerates chan
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -34,7 +35,9 @@ NOTICES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
 }
 #: Characters in a run and runs in a window: any match of RUN + WINDOW - 1 characters leaves a common hash.
-RUN, WINDOW = 6, 4
+RUN, WINDOW = 8, 4
+#: Share of a notice's kept hashes, and number of them, that must meet in about one place before texts are aligned.
+CANDIDATE_SHARE, CANDIDATE_HITS = 0.15, 2
 #: How far the alignment may shift within a notice, in characters.
 BAND = 8
 MIN_COVERAGE = 0.9
@@ -50,6 +53,7 @@ class Templates(NamedTuple):
     notice: np.ndarray
     place: np.ndarray
     slots: np.ndarray
+    least: list[float]
 
 
 def fold(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +93,7 @@ def build_templates(notices: dict[str, list[str]]) -> Templates:
     place = np.concatenate([np.zeros(0, np.int64), *[at for _, at in kept]])[order]
     slots = np.zeros(1 << _SLOTS, bool)
     slots[hashes >> np.uint64(64 - _SLOTS)] = True
-    return Templates([name for name, _ in pairs], [chars for _, chars in pairs], hashes[order], notice, place, slots)
+    return Templates([name for name, _ in pairs], [chars for _, chars in pairs], hashes[order], notice, place, slots, [max(CANDIDATE_HITS, CANDIDATE_SHARE * len(h)) for h, _ in kept])
 
 
 def align(notice: np.ndarray, text: np.ndarray, band: int = BAND) -> tuple[int, int, int]:
@@ -125,9 +129,11 @@ def find_notices(text: str, templates: Templates, min_coverage: float) -> Iterat
     hashes, at = winnow(chars)
     likely = np.flatnonzero(templates.slots[hashes >> np.uint64(64 - _SLOTS)])
     low, high = (np.searchsorted(templates.hashes, hashes[likely], side) for side in ("left", "right"))
-    starts = {(int(templates.notice[k]), (int(at[i]) - int(templates.place[k])) // BAND) for i, a, b in zip(likely.tolist(), low.tolist(), high.tolist()) for k in range(a, b)}
+    met = Counter((int(templates.notice[k]), (int(at[i]) - int(templates.place[k])) // BAND) for i, a, b in zip(likely.tolist(), low.tolist(), high.tolist()) for k in range(a, b))
     found = []
-    for number, start in starts:
+    for number, start in met:
+        if met[number, start] + max(met.get((number, start - 1), 0), met.get((number, start + 1), 0)) < templates.least[number]:
+            continue
         notice = templates.chars[number]
         begin = max(0, start * BAND + BAND // 2 - BAND)
         same, first, last = align(notice, chars[begin : begin + len(notice) + 2 * BAND])

@@ -30,7 +30,7 @@ def written_wall_clock(event_time: Column) -> Column:
         F.when(group(6) == "", F.lit("00")).otherwise(group(6)),
     )
     offset_ok = (group(8) == "") | ((group(8).cast("int") <= 23) & (group(9).cast("int") <= 59))
-    return F.when(matches & offset_ok, F.try_to_timestamp(clock, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"))
+    return F.when(matches & offset_ok, clock.try_cast("timestamp_ntz"))
 
 
 def hour_columns(event_time: Column, broker_time: Column) -> dict[str, Column]:

@@ -123,5 +123,7 @@ def record_id(body: Column, text: Column, position: Column) -> Column:
         .when(kind == "STRING", F.try_variant_get(body, "$.transaction_id", "string"))
         .otherwise(F.to_json(value))
     )
-    unparsed = F.coalesce(F.get_json_object(text, "$.transaction_id"), position)
+    fields = F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"})  # reads numbers such as NaN
+    named = F.coalesce(F.map_contains_key(fields, "transaction_id"), F.lit(False))
+    unparsed = F.when(named, F.coalesce(fields["transaction_id"], F.lit("None"))).otherwise(position)
     return F.when(body.isNull(), unparsed).otherwise(parsed)

@@ -13,17 +13,13 @@ from paystream.schemas import MESSAGE_SCHEMA
 def stream_table_files(
     spark: SparkSession, folder: str, name: str, schema=MESSAGE_SCHEMA, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of one table in a folder (``<name>.parquet``, or ``<name>*.parquet`` parts) as
-    they appear; an offline stand-in for a topic subscription. Files are read oldest first."""
-    reader = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("recursiveFileLookup", "true")
-        .option("latestFirst", "false")
-    )
+    """Stream the Parquet files of one table in a folder as they appear, oldest first; an offline stand-in for a
+    topic subscription. ``<name>.parquet`` may be a file or a folder of part files, and further ``<name>*.parquet``
+    may lie beside it."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def run_batches(

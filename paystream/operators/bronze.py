@@ -61,6 +61,11 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 
 def landing_log(messages: DataFrame) -> DataFrame:
     """The append-only log: every distinct message with position, broker time, record id, hour and outcome."""
+    return landing_log_with_bytes(messages).drop("value")
+
+
+def landing_log_with_bytes(messages: DataFrame) -> DataFrame:
+    """The log with one more column, ``value``: the original bytes of rejected messages."""
     log = classify_messages(distinct_messages(messages))
     return log.select(
         *POSITION,
@@ -73,6 +78,7 @@ def landing_log(messages: DataFrame) -> DataFrame:
             F.col("reject_reason").isNull() | F.col("reject_reason").isin("invalid_json", "not_object"),
             F.col("raw_json"),
         ).alias("raw_json"),
+        F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("value"),
     )
 
 

@@ -326,10 +326,13 @@ def _would_insert(given: DataFrame, numbered: DataFrame, stored_keys: DataFrame,
     return kept.unionByName(numbered)
 
 
-def apply_batches(
-    tables: dict[str, DataFrame], batches: dict[str, DataFrame], max_rounds: int = 1000
-) -> LoadResult:
-    """Apply all load batches in batch_id order to the stored tables; see the module notes."""
+def apply_batches(tables: dict[str, DataFrame], batches: dict[str, DataFrame]) -> LoadResult:
+    """Apply all load batches in batch_id order to the stored tables; see the module notes.
+
+    A batch's outcome depends on earlier batches only, so each round settles at least the first batch that is still
+    open, and the rounds end. The batches and the stored keys are written once and read by every round.
+    """
+    batches = {n: b.dropDuplicates(BATCH_KEY).checkpoint() for n, b in batches.items()}
     batch_ids = (
         batches["customers"].select("batch_id")
         .unionByName(batches["accounts"].select("batch_id"))
@@ -342,12 +345,10 @@ def apply_batches(
     ).checkpoint()
     outcome = base.select("batch_id", F.col("rules_ok").alias("applied"))
     stored_keys = {
-        n: tables[n].select(F.col(DIMENSIONS[n][0]).cast("bigint").alias("_k")).where(F.col("_k").isNotNull()).distinct()
+        n: tables[n].select(F.col(DIMENSIONS[n][0]).cast("bigint").alias("_k")).where(F.col("_k").isNotNull()).distinct().checkpoint()
         for n in TABLE_ORDER
     }
-    stored_max = {
-        n: tables[n].agg(F.coalesce(F.max(DIMENSIONS[n][0]).cast("bigint"), F.lit(0)).alias("_m0")) for n in TABLE_ORDER
-    }
+    stored_max = {n: stored_keys[n].agg(F.coalesce(F.max("_k"), F.lit(0)).alias("_m0")) for n in TABLE_ORDER}
 
     def solve(outcome: DataFrame) -> dict[str, DataFrame]:
         inserts = {}
@@ -357,7 +358,8 @@ def apply_batches(
             inserts[n] = _would_insert(given, numbered, stored_keys[n], key, outcome)
         return inserts
 
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         inserts = solve(outcome)
         customers_in = inserts["customers"].join(outcome.where("applied").select("batch_id"), "batch_id", "left_semi")
         present = (
@@ -371,20 +373,19 @@ def apply_batches(
             | ((F.col("_kind") == "applied") & (F.col("_b") < F.col("batch_id")))
             | ((F.col("_kind") == "own") & (F.col("_b") == F.col("batch_id")))
         )
-        dangling = refs.join(present, found, "left_anti").select("batch_id").distinct().withColumn("_dangling", F.lit(True))
+        unfit = refs.join(present, found, "left_anti").select("batch_id")
+        for n in TABLE_ORDER:
+            # Given ids are checked by the rules; this finds newly numbered ones beyond 32 bits.
+            unfit = unfit.unionByName(inserts[n].where(_out_of_int(F.col(DIMENSIONS[n][0]))).select("batch_id"))
         revised = (
-            base.join(dangling, "batch_id", "left")
-            .select("batch_id", (F.col("rules_ok") & F.col("_dangling").isNull()).alias("applied"))
+            base.join(unfit.distinct().withColumn("_unfit", F.lit(True)), "batch_id", "left")
+            .select("batch_id", (F.col("rules_ok") & F.col("_unfit").isNull()).alias("applied"))
             .checkpoint()
         )
         changed = revised.join(outcome.withColumnRenamed("applied", "_was"), "batch_id").where(
             F.col("applied") != F.col("_was")
         ).count()
         outcome = revised
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("batch outcomes did not settle")
 
     inserts = solve(outcome)
     applied = outcome.where("applied").select("batch_id")

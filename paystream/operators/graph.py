@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 
 def edges(landed: DataFrame) -> DataFrame:
-    """Distinct (customer_id, device_id) pairs of the landed records."""
+    """Distinct (customer_id, device_id) pairs of the landed records, stored once for the rounds that read them."""
     return (
         landed.where(F.col("customer_id").isNotNull() & F.col("device_id").isNotNull())
         .select("customer_id", "device_id")
         .distinct()
+        .checkpoint()
     )
 
 
-def connected_components(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(pairs: DataFrame) -> DataFrame:
     """Per customer with an edge, the smallest customer id of its component, by min-label propagation.
 
     Each round sends every customer's label to its devices and back (two aggregations), then lets each customer
@@ -28,7 +29,8 @@ def connected_components(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
     component, and rounds stop when none changes. Labels are checkpointed each round to cut the lineage.
     """
     labels = pairs.select("customer_id").distinct().withColumn("label", F.col("customer_id")).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         device_min = pairs.join(labels, "customer_id").groupBy("device_id").agg(F.min("label").alias("_dl"))
         via_devices = pairs.join(device_min, "device_id").groupBy("customer_id").agg(F.min("_dl").alias("_l"))
         stepped = labels.join(via_devices, "customer_id").select(
@@ -42,9 +44,7 @@ def connected_components(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
         )
         changed = jumped.alias("n").join(labels.alias("o"), "customer_id").where(F.col("n.label") != F.col("o.label")).count()
         labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError("components did not settle")
+    return labels
 
 
 def component_summary(pairs: DataFrame) -> DataFrame:
@@ -76,9 +76,10 @@ def fraud_exposure(landed: DataFrame, max_hops: int = 2) -> DataFrame:
     A breadth-first search from all fraud customers at once: each hop is a semi-join of the edges to the
     frontier's devices, then an anti-join against customers already reached.
     """
-    pairs = edges(landed)
+    known = landed.where(F.col("customer_id").isNotNull()).select("customer_id", "device_id", "is_fraud").checkpoint()
+    pairs = edges(known)
     reached = (
-        landed.where((F.col("is_fraud") == 1) & F.col("customer_id").isNotNull())
+        known.where(F.col("is_fraud") == 1)
         .select("customer_id")
         .distinct()
         .withColumn("hops", F.lit(0))

@@ -56,13 +56,12 @@ def reduce_by_id(typed: DataFrame) -> DataFrame:
     )
 
 
-def merge_states(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge two states over disjoint message sets: latest version wins, versions add, first times take the min."""
-    both = stored.select(*STATE_COLUMNS).unionByName(incoming.select(*STATE_COLUMNS))
+def merge_reduced(states: DataFrame) -> DataFrame:
+    """Merge states over disjoint message sets: latest version wins, versions add, first times take the least."""
     order = F.struct(*[F.col(c) for c in DELIVERY_ORDER])
     latest = F.max_by(F.struct(*[F.col(c) for c in STATE_VALUE_COLUMNS]), order)
     return (
-        both.groupBy("transaction_id")
+        states.groupBy("transaction_id")
         .agg(latest.alias("_v"), F.sum("versions").alias("versions"), F.min("first_timestamp").alias("first_timestamp"))
         .select("transaction_id", "_v.*", "versions", "first_timestamp")
     )

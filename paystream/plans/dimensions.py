@@ -1,7 +1,7 @@
 """Dimension jobs: checks over the stored tables, the initial load and the incremental batch loader.
 
-Loads write their targets as versioned tables (see ``sources.state_table``) under a folder, so a load either
-becomes visible whole or not at all, and a rerun over the same batches finds them applied and changes nothing.
+A load writes its rows for all three tables and its report as one piece (see ``sources.pieces``), so it becomes
+visible whole or not at all, and a rerun over the same batches finds them applied and changes nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paystream.operators import dimensions
 from paystream.plans.common import dimension, work_dir
 from paystream.schemas import DIMENSIONS
-from paystream.sources import state_table
+from paystream.sources import pieces
 
 BATCH_TABLES = {"customers": "customer_batches", "accounts": "account_batches", "merchants": "merchant_batches"}
 
@@ -55,50 +55,85 @@ def number_new_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
-    """The batch customers a merge appends: first batch row per id that the stored table lacks."""
-    key, columns, _ = DIMENSIONS["customers"]
-    return dimensions.first_new_rows(dimension(spark, root, "customers"), dimension(spark, root, "customer_batches"), key, columns)
+    """Append to a copy of the stored table the first batch row of each id it lacks, and return those rows."""
+    target = work_dir(spark, "customers")
+    pieces.add(spark, target, 0, lambda: dimension(spark, root, "customers"))
+    run = merge_new_customers(spark, dimension(spark, root, "customer_batches"), target)
+    return pieces.read(spark, target, run, run)
 
 
-def merge_new_customers(spark: SparkSession, root: str, target: str) -> DataFrame:
-    """Append the new batch customers to a versioned copy of the stored table at ``target``; stored rows stay."""
-    stored = state_table.read(spark, target)
-    if stored is None:
-        stored = dimension(spark, root, "customers")
+def merge_new_customers(spark: SparkSession, batch: DataFrame, target: str) -> int:
+    """Append the new batch customers to the table at ``target``, whose stored rows stay; returns the run's number."""
     key, columns, _ = DIMENSIONS["customers"]
-    new = dimensions.first_new_rows(stored, dimension(spark, root, "customer_batches"), key, columns)
-    state_table.write(spark, target, stored.select(*columns).unionByName(new))
-    return new
+    run = pieces.next_run(spark, target)
+    stored = pieces.read(spark, target)
+    pieces.add(spark, target, run, lambda: dimensions.first_new_rows(stored, batch, key, columns))
+    return run
 
 
 def assign_parent(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.draw_parent(dimension(spark, root, "account_batches"), dimension(spark, root, "customers"))
 
 
-def initial_load(spark: SparkSession, sources: dict[str, DataFrame], target_root: str) -> DataFrame:
-    """Load the source tables into empty targets as one unit: customers, then accounts, then merchants.
+REPORT_SCHEMA = (
+    "batch_id bigint, outcome string, customers_added bigint, accounts_added bigint, merchants_added bigint, "
+    "customers_total bigint, accounts_total bigint, merchants_total bigint"
+)
+REPORT_COLUMNS = [field.split()[0] for field in REPORT_SCHEMA.split(", ")]
+
+
+def commit_load(spark: SparkSession, target: str, rows: dict[str, DataFrame]) -> None:
+    """Append rows of several tables to the dimension store at ``target`` in a single write."""
+    union = None
+    for name, part in rows.items():
+        part = part.withColumn("table_name", F.lit(name))
+        union = part if union is None else union.unionByName(part, allowMissingColumns=True)
+    pieces.add(spark, target, pieces.next_run(spark, target), lambda: union, partition_by=["table_name"])
+
+
+def loaded_table(spark: SparkSession, target: str, name: str) -> DataFrame | None:
+    """A table of the dimension store, with the batch that supplied each row; None before the first load."""
+    store = pieces.read(spark, target)
+    if store is None:
+        return None
+    return store.where(F.col("table_name") == name).select(*DIMENSIONS[name][1], "source_batch_id")
+
+
+def load_report(spark: SparkSession, target: str) -> DataFrame:
+    """One row per batch applied or rejected so far."""
+    store = pieces.read(spark, target)
+    if store is None or "outcome" not in store.columns:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    return store.where(F.col("table_name") == "report").select(*REPORT_COLUMNS)
+
 
-    Skipped when the customers target already holds rows; rejected, writing nothing, when a row breaks a
-    constraint (see ``dimensions.initial_load_violations``). Returns one report row per table.
+def _without_batch(table: DataFrame, name: str) -> DataFrame:
+    return table.select(*DIMENSIONS[name][1]).withColumn("source_batch_id", F.lit(None).cast("bigint"))
+
+
+def initial_load(spark: SparkSession, sources: dict[str, DataFrame], target: str) -> DataFrame:
+    """Load the source tables into an empty dimension store as one unit.
+
+    Skipped when its customers already hold rows; rejected, writing nothing, when a row breaks a constraint (see
+    ``dimensions.initial_load_violations``). Returns one report row per table.
     """
-    targets = {n: f"{target_root.rstrip('/')}/{n}" for n in dimensions.TABLE_ORDER}
-    current = {n: state_table.read(spark, targets[n]) for n in dimensions.TABLE_ORDER}
-    counts = {n: (0 if current[n] is None else current[n].count()) for n in dimensions.TABLE_ORDER}
-    if counts["customers"] > 0:
-        rows = [(n, "skipped", 0, counts[n]) for n in dimensions.TABLE_ORDER]
+    names = dimensions.TABLE_ORDER
+
+    def counts() -> dict[str, int]:
+        tables = {n: loaded_table(spark, target, n) for n in names}
+        return {n: 0 if t is None else t.count() for n, t in tables.items()}
+
+    before = counts()
+    if before["customers"] > 0:
+        outcome = "skipped"
+    elif not dimensions.initial_load_violations(sources).isEmpty():
+        outcome = "rejected"
     else:
-        loaded = {
-            n: dimensions.first_row_per_key(sources[n], DIMENSIONS[n][0], DIMENSIONS[n][1])
-            for n in dimensions.TABLE_ORDER
-        }
-        if dimensions.initial_load_violations(sources).limit(1).count() > 0:
-            rows = [(n, "rejected", 0, counts[n]) for n in dimensions.TABLE_ORDER]
-        else:
-            rows = []
-            for n in dimensions.TABLE_ORDER:
-                state_table.write(spark, targets[n], loaded[n].withColumn("source_batch_id", F.lit(None).cast("bigint")))
-                written = state_table.read(spark, targets[n]).count()
-                rows.append((n, "loaded", written, written))
+        outcome = "loaded"
+        first = {n: dimensions.first_row_per_key(sources[n], DIMENSIONS[n][0], DIMENSIONS[n][1]) for n in names}
+        commit_load(spark, target, {n: _without_batch(first[n], n) for n in names})
+    after = counts()
+    rows = [(n, outcome, after[n] - before[n], after[n]) for n in names]
     return spark.createDataFrame(rows, "table_name string, outcome string, rows_loaded bigint, row_count bigint")
 
 
@@ -106,65 +141,43 @@ def initial_dimension_load(spark: SparkSession, root: str) -> DataFrame:
     return initial_load(spark, stored_tables(spark, root), work_dir(spark, "dimension-targets"))
 
 
-REPORT_SCHEMA = (
-    "batch_id bigint, outcome string, customers_added bigint, accounts_added bigint, merchants_added bigint, "
-    "customers_total bigint, accounts_total bigint, merchants_total bigint"
-)
+def start_store(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> None:
+    """Fill an empty dimension store with tables as they are; a store that holds a load stays."""
+    if pieces.next_run(spark, target) == 0:
+        commit_load(spark, target, {n: _without_batch(tables[n], n) for n in dimensions.TABLE_ORDER})
 
 
-def load_batches(
-    spark: SparkSession, start: dict[str, DataFrame], batches: dict[str, DataFrame], target_root: str
-) -> DataFrame:
-    """Apply the batches not yet applied to the targets under ``target_root`` (first run: copies of ``start``).
-
-    Batches up to the last batch_id in the load report are taken as done, so replaying them changes nothing.
-    Returns the full load report.
-    """
-    targets = {n: f"{target_root.rstrip('/')}/{n}" for n in dimensions.TABLE_ORDER}
-    report_root = f"{target_root.rstrip('/')}/report"
-    report = state_table.read(spark, report_root)
-    tables = {}
-    for n in dimensions.TABLE_ORDER:
-        current = state_table.read(spark, targets[n])
-        tables[n] = (
-            current
-            if current is not None
-            else start[n].select(*DIMENSIONS[n][1]).withColumn("source_batch_id", F.lit(None).cast("bigint"))
-        )
-    done = None if report is None else report.agg(F.max("batch_id")).first()[0]
+def load_batches(spark: SparkSession, batches: dict[str, DataFrame], target: str) -> None:
+    """Apply the batches after the last one in the load report to the dimension store at ``target``."""
+    done = load_report(spark, target).agg(F.max("batch_id")).first()[0]
     pending = {n: b if done is None else b.where(F.col("batch_id") > done) for n, b in batches.items()}
-    result = dimensions.apply_batches(tables, pending)
-    new_report = result.report.checkpoint()
-    if new_report.limit(1).count() == 0:
-        return report if report is not None else spark.createDataFrame([], REPORT_SCHEMA)
-    for n in dimensions.TABLE_ORDER:
-        state_table.write(spark, targets[n], tables[n].unionByName(result.added[n]))
-    full = new_report if report is None else report.unionByName(new_report)
-    state_table.write(spark, report_root, full)
-    return state_table.read(spark, report_root)
+    if all(b.isEmpty() for b in pending.values()):
+        return
+    result = dimensions.apply_batches({n: loaded_table(spark, target, n) for n in dimensions.TABLE_ORDER}, pending)
+    commit_load(spark, target, {**result.added, "report": result.report})
 
 
 def _load_all(spark: SparkSession, root: str) -> str:
     target = work_dir(spark, "dimension-load")
-    load_batches(spark, stored_tables(spark, root), batch_tables(spark, root), target)
+    start_store(spark, stored_tables(spark, root), target)
+    load_batches(spark, batch_tables(spark, root), target)
     return target
 
 
 def incremental_dimension_load(spark: SparkSession, root: str) -> DataFrame:
-    target = _load_all(spark, root)
-    return state_table.read(spark, f"{target}/report")
+    return load_report(spark, _load_all(spark, root))
 
 
 def customers_after_load(spark: SparkSession, root: str) -> DataFrame:
-    return state_table.read(spark, f"{_load_all(spark, root)}/customers")
+    return loaded_table(spark, _load_all(spark, root), "customers")
 
 
 def accounts_after_load(spark: SparkSession, root: str) -> DataFrame:
-    return state_table.read(spark, f"{_load_all(spark, root)}/accounts")
+    return loaded_table(spark, _load_all(spark, root), "accounts")
 
 
 def merchants_after_load(spark: SparkSession, root: str) -> DataFrame:
-    return state_table.read(spark, f"{_load_all(spark, root)}/merchants")
+    return loaded_table(spark, _load_all(spark, root), "merchants")
 
 
 # Reference SQL of the simpler dimension jobs, over views named after the tables; the tests run it with DuckDB

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paystream.operators import bronze, reports
-from paystream.plans.common import dimension, landed, messages
+from paystream.operators import reports
+from paystream.plans.common import dimension, landed, messages, work_dir
+from paystream.sources import raw_store
 
 
 def hourly_transaction_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -80,10 +81,14 @@ def enriched_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_log(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct message with its position, hour, record id and reject reason."""
-    return bronze.landing_log(messages(spark, root))
+    """Append every distinct message to a log table, with its position, hour, record id and reject reason."""
+    store = work_dir(spark, "log")
+    raw_store.append_log(spark, messages(spark, root), store)
+    return raw_store.read_log(spark, store)
 
 
 def bronze_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Messages that cannot land, with reason and original bytes."""
-    return bronze.rejected_messages(messages(spark, root))
+    """Write the messages that cannot land to the quarantine, with reason and original bytes."""
+    store = work_dir(spark, "log")
+    raw_store.quarantine(spark, store, raw_store.append_log(spark, messages(spark, root), store))
+    return raw_store.read_rejects(spark, store)

@@ -3,39 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paystream.operators import silver
 from paystream.plans.common import messages, work_dir
-from paystream.sources import raw_store, state_table
+from paystream.sources import raw_store
+from paystream.streaming import landing
 
 
 def project_transactions(spark: SparkSession, root: str) -> DataFrame:
     return silver.project_transactions(messages(spark, root))
 
 
-def merge_fresh(spark: SparkSession, table_root: str):
-    """A callback for landing: merge the log rows a run added into the current-state table at ``table_root``."""
-
-    def merge(fresh_log: DataFrame) -> None:
-        accepted = fresh_log.where(F.col("reject_reason").isNull())
-        incoming = silver.reduce_by_id(silver.typed_messages(accepted))
-        stored = state_table.read(spark, table_root)
-        state_table.write(spark, table_root, incoming if stored is None else silver.merge_states(stored, incoming))
-
-    return merge
+def update_current_state(spark: SparkSession, new_messages: DataFrame, store: str) -> DataFrame:
+    """Append messages to the log under ``store``, merge those new to it into the current-state table beside it, and
+    read that table. Messages that are already in the log change nothing."""
+    run = raw_store.append_log(spark, new_messages, store)
+    landing.follow_log(spark, store, store, "silver", run)
+    return landing.table(spark, store, "silver")
 
 
 def silver_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Land the topic capture and upsert its new messages into the current-state table; read the table back.
-
-    Landing passes on only messages the log has not seen, so running the job again over the same capture
-    leaves the table as it is.
-    """
+    """The current state per transaction id after upserting the whole topic capture."""
     store = work_dir(spark, "silver-store")
-    table = f"{store.rstrip('/')}/silver"
-    raw_store.land(spark, messages(spark, root), store, on_fresh=merge_fresh(spark, table))
-    return state_table.read(spark, table).select(*silver.STATE_COLUMNS)
+    return update_current_state(spark, messages(spark, root), store).select(*silver.STATE_COLUMNS)
 
 
 def status_versions(spark: SparkSession, root: str) -> DataFrame:

@@ -1,0 +1,90 @@
+"""A table kept as numbered pieces on shared storage, for results that grow run by run.
+
+Run ``n`` adds piece ``n`` and nothing else, so its work follows the size of its own input, not of the history. A
+piece counts once Spark has marked its folder as complete. A run that is repeated after a stop finds the pieces it
+had finished and writes only the missing ones; no folder is ever replaced. Tables whose rows can be combined are
+also merged: every 32 runs the last 32 pieces become one, every 1,024 runs the last 1,024, and so on, which keeps
+the number of pieces to read small and rewrites each row only once per step.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+MERGE_EVERY = 32
+
+# Folders are named piece=<first run>-<last run>-<id of the attempt>.
+PIECE_NAME = re.compile(r"piece=(\d+)-(\d+)-[0-9a-f]{32}$")
+
+
+def _listed(spark: SparkSession, root: str) -> list[tuple[int, int, str]]:
+    """First run, last run and path of each piece folder, complete or not."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    found = [(PIECE_NAME.match(name), name) for name in names]
+    return [(int(m[1]), int(m[2]), f"{root}/{name}") for m, name in found if m]
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def _cover(spark: SparkSession, root: str, first: int, last: int | None) -> list[tuple[int, int, str]]:
+    """The fewest complete pieces that hold runs ``first`` to ``last``, each run once."""
+    chosen, covered = [], first - 1
+    for low, high, path in sorted(_listed(spark, root), key=lambda p: (p[0], -p[1], p[2])):
+        if low > covered and (last is None or high <= last) and _complete(spark, path):
+            chosen.append((low, high, path))
+            covered = high
+    return chosen
+
+
+def next_run(spark: SparkSession, root: str) -> int:
+    """The number after the last run whose piece is complete; 0 for a new table."""
+    pieces = _cover(spark, root, 0, None)
+    return pieces[-1][1] + 1 if pieces else 0
+
+
+def read(
+    spark: SparkSession, root: str, first: int = 0, last: int | None = None, schema: StructType | None = None
+) -> DataFrame | None:
+    """Rows of runs ``first`` to ``last`` (default: all), not yet combined across pieces; None if there are none."""
+    paths = [path for _, _, path in _cover(spark, root, first, last)]
+    if not paths:
+        return None
+    # Pieces of one table may have columns that others lack.
+    reader = spark.read.option("mergeSchema", "true") if schema is None else spark.read.schema(schema)
+    return reader.option("basePath", root).parquet(*paths).drop("piece")
+
+
+def _write(df: DataFrame, root: str, first: int, last: int, partition_by: Sequence[str]) -> None:
+    df.write.partitionBy(*partition_by).parquet(f"{root}/piece={first}-{last}-{uuid.uuid4().hex}")
+
+
+def add(
+    spark: SparkSession,
+    root: str,
+    run: int,
+    rows: Callable[[], DataFrame],
+    merge: Callable[[DataFrame], DataFrame] | None = None,
+    partition_by: Sequence[str] = (),
+) -> None:
+    """Write the piece of ``run`` from ``rows()`` unless it is complete; then merge pieces where that is due."""
+    if not _cover(spark, root, run, run):
+        _write(rows(), root, run, run, partition_by)
+    span = MERGE_EVERY
+    while merge is not None and (run + 1) % span == 0:
+        first = run + 1 - span
+        if len(_cover(spark, root, first, run)) > 1:
+            _write(merge(read(spark, root, first, run)), root, first, run, partition_by)
+        span *= MERGE_EVERY

@@ -1,9 +1,13 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from paystream.operators import dimensions
+from paystream.plans import dimensions as jobs
+from paystream.plans.streams import run_dimension_stream
 from paystream.schemas import DIMENSIONS
+from paystream.sources import pieces
 
 import brute_load
 
@@ -72,3 +76,51 @@ def test_cross_batch_reference_settles(spark):
     assert [report[b]["outcome"] for b in (1, 2, 3)] == ["rejected", "rejected", "applied"]
     added = _rows(dimensions.apply_batches(tables, batches).added["customers"])
     assert [r["customer_id"] for r in added] == [2]
+
+
+def _stop_each_write(monkeypatch, step):
+    """Run ``step`` with a stop after every write, again and again, until it ends; returns the number of stops."""
+    write, stops = pieces._write, 0
+
+    def write_and_stop(*args):
+        write(*args)
+        raise InterruptedError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(pieces, "_write", write_and_stop)
+        while True:
+            try:
+                step()
+                return stops
+            except InterruptedError:
+                stops += 1
+
+
+def test_loads_stopped_after_each_write_end_the_same(spark, sf0001, scratch_dir, monkeypatch):
+    stored, batches = jobs.stored_tables(spark, sf0001), jobs.batch_tables(spark, sf0001)
+    # One stored merchant has an over-long text, for which an initial load is refused.
+    stored["merchants"] = stored["merchants"].withColumn("merchant_name", F.left("merchant_name", F.lit(50)))
+    target = f"{scratch_dir}/store"
+    assert _stop_each_write(monkeypatch, lambda: jobs.initial_load(spark, stored, target)) == 1
+    assert {n: jobs.loaded_table(spark, target, n).count() for n in stored} == {n: t.count() for n, t in stored.items()}
+    assert _stop_each_write(monkeypatch, lambda: jobs.load_batches(spark, batches, target)) == 1
+
+    clean = dimensions.apply_batches(stored, batches)
+    by_batch = lambda rows: sorted(rows, key=lambda r: r["batch_id"])
+    assert by_batch(_rows(jobs.load_report(spark, target))) == by_batch(_rows(clean.report))
+    for n in dimensions.TABLE_ORDER:
+        assert jobs.loaded_table(spark, target, n).count() == stored[n].count() + clean.added[n].count()
+
+
+def test_batches_streamed_in_parts_load_as_one(spark, sf0001, scratch_dir):
+    stored, batches = jobs.stored_tables(spark, sf0001), jobs.batch_tables(spark, sf0001)
+    middle = batches["customers"].selectExpr("percentile(batch_id, 0.5)").first()[0]
+    inbox, out = f"{scratch_dir}/inbox", f"{scratch_dir}/out"
+    jobs.start_store(spark, stored, f"{out}/store")
+    for i, part in enumerate([f"batch_id <= {middle}", f"batch_id > {middle}"]):
+        for n, table in batches.items():
+            table.where(part).coalesce(1).write.parquet(f"{inbox}/{BATCHES[n]}-{i}.parquet")
+    run_dimension_stream(spark, inbox, out, max_files_per_trigger=1)
+    clean = dimensions.apply_batches(stored, batches)
+    by_batch = lambda rows: sorted(rows, key=lambda r: r["batch_id"])
+    assert by_batch(_rows(jobs.load_report(spark, f"{out}/store"))) == by_batch(_rows(clean.report))

@@ -1,13 +1,18 @@
 """Streaming landing in several micro-batches, with a restart, must end where batch landing ends."""
 
+import datetime as dt
 import os
 import tempfile
+from collections import defaultdict
 
+import brute
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from paystream.functions import json_body
 from paystream.operators import audits, bronze, reports, silver
+from paystream.sources import pieces
 from paystream.sources.tables import read_messages
 from paystream.streaming import landing
 from paystream.streaming.topic import stream_table_files
@@ -58,14 +63,14 @@ def test_stream_hourly_totals_equal_batch(spark, streamed):
     messages, out = streamed
     want = reports.hourly_totals(bronze.landed_transactions(messages))
     cols = want.columns
-    assert _set(landing.table(spark, out, "hourly_totals"), cols) == _set(want, cols)
+    assert _set(landing.hourly_totals(spark, out), cols) == _set(want, cols)
 
 
 def test_stream_ingest_counts_equal_batch(spark, streamed):
     messages, out = streamed
     want = audits.ingest_summary(messages)
     cols = want.columns
-    assert _set(landing.table(spark, out, "ingest_counts"), cols) == _set(want, cols)
+    assert _set(landing.ingest_counts(spark, out), cols) == _set(want, cols)
 
 
 def test_stream_first_deliveries_equal_batch(spark, streamed):
@@ -73,3 +78,73 @@ def test_stream_first_deliveries_equal_batch(spark, streamed):
     want = silver.first_deliveries(silver.accepted_messages(messages))
     cols = want.columns
     assert _set(landing.table(spark, out, "first_deliveries"), cols) == _set(want, cols)
+
+
+def test_stream_alerts_equal_batch(spark, streamed):
+    messages, out = streamed
+    typed = silver.typed_messages(silver.accepted_messages(messages))
+    first = {}
+    for r in typed.collect():
+        if r["is_fraud"] == 1 or (r["risk_score"] or 0) >= 70:
+            key = (r["record_id"], r["event_id"])
+            order = (r["timestamp"], r["topic"], r["partition"], r["offset"])
+            if key not in first or order < first[key][0]:
+                first[key] = (order, r["amount"])
+    got = {(r["record_id"], r["event_id"]): (r["first_seen"], r["amount"]) for r in landing.table(spark, out, "alerts").collect()}
+    assert got == {k: (order[0], amount) for k, (order, amount) in first.items()}
+
+
+def _utc(text):
+    clock = brute.written_clock(text)
+    if clock is None:
+        return None
+    sign, hours, minutes = (text[-6], text[-5:-3], text[-2:]) if "T" in text and text[-6] in "+-" else ("+", 0, 0)
+    shift = dt.timedelta(hours=int(hours), minutes=int(minutes))
+    return clock - shift if sign == "+" else clock + shift
+
+
+def test_merchant_windows_count_what_the_rule_says(spark, streamed):
+    messages, out = streamed
+    counted = defaultdict(set)
+    for r in messages.collect():
+        reason, body, text = brute.classify(r["value"])
+        instant = None if reason else _utc(body.get("event_time"))
+        merchant = None if reason else body.get("merchant_id")
+        if instant is None or type(merchant) is not int:
+            continue
+        start = instant.replace(minute=instant.minute // 5 * 5, second=0, microsecond=0)
+        if r["timestamp"].astimezone(dt.timezone.utc).replace(tzinfo=None) <= start + dt.timedelta(days=1, minutes=5):
+            counted[merchant, start].add(text)
+    got = {
+        (r["merchant_id"], r["window_start"].astimezone(dt.timezone.utc).replace(tzinfo=None)): r["transactions"]
+        for r in landing.table(spark, out, "merchant_windows").collect()
+    }
+    assert got == {k: len(v) for k, v in counted.items()}
+
+
+def test_landing_stopped_after_each_write_ends_the_same(spark, sf0001, scratch_dir, monkeypatch):
+    json_body.prepare_session(spark)
+    messages = read_messages(spark, sf0001).where(F.col("offset") < 60)
+    messages.coalesce(1).write.parquet(f"{scratch_dir}/txn_messages.parquet")
+    out, write = f"{scratch_dir}/out", pieces._write
+
+    def write_and_stop(*args):
+        write(*args)
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(pieces, "_write", write_and_stop)
+    stops = 0
+    while True:
+        try:
+            landing.run_landing(spark, stream_table_files(spark, scratch_dir, "txn_messages"), out, ["silver"])
+            break
+        except StreamingQueryException:
+            stops += 1
+    # The log, rejects, shown hours, counters, hourly totals and current state.
+    assert stops == 6
+    want = silver.reduce_by_id(silver.typed_messages(silver.accepted_messages(messages)))
+    assert _set(landing.table(spark, out, "silver"), silver.STATE_COLUMNS) == _set(want, silver.STATE_COLUMNS)
+    summary = audits.ingest_summary(messages)
+    assert _set(landing.ingest_counts(spark, out), summary.columns) == _set(summary)
+    snapshot = landing.snapshot(spark, out)
+    assert _set(snapshot) == _set(bronze.landed_snapshot(messages), snapshot.columns)

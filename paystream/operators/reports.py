@@ -299,3 +299,54 @@ def enriched_transactions(
         "account_id", "account_type", "account_status", "account_currency",
         "merchant_id", "merchant_name", "merchant_category_stored",
     )
+
+
+def merchant_hourly_velocity(landed: DataFrame) -> DataFrame:
+    """Per merchant and hour: transactions and amount beside the merchant's medians, and whether the hour is a burst.
+
+    A burst exceeds three times the usual transactions and three times the usual amount. The medians are taken over
+    hourly totals, so a merchant brings one row per hour to its task, however many payments it has.
+    """
+    hourly = (
+        landed.where(F.col("merchant_id").isNotNull())
+        .groupBy("merchant_id", *HOUR_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("transactions"), _zero_total(F.col("amount")).alias("amount"))
+    )
+    merchant = Window.partitionBy("merchant_id")
+    # A median of amounts has at most three decimals; comparing decimals keeps exact multiples out of the bursts.
+    usual_amount = F.col("usual_amount").cast("decimal(19,3)")
+    return (
+        hourly.withColumn("usual_transactions", F.median("transactions").over(merchant))
+        .withColumn("usual_amount", F.median("amount").over(merchant))
+        .withColumn(
+            "burst", (F.col("transactions") > 3 * F.col("usual_transactions")) & (F.col("amount") > 3 * usual_amount)
+        )
+    )
+
+
+def account_owner_drift(landed: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Customers other than the stored owner that landed records name for an account, with counts per pair."""
+    pairs = (
+        landed.where(F.col("customer_id").isNotNull() & F.col("account_id").isNotNull())
+        .withColumn("_hour", partition_hour_start())
+        .groupBy(F.col("account_id").cast("bigint").alias("account_id"), F.col("customer_id").alias("event_customer_id"))
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            F.min("_hour").alias("first_hour"),
+            F.max("_hour").alias("last_hour"),
+        )
+    )
+    owners = accounts.select(
+        F.col("account_id").cast("bigint").alias("account_id"), F.col("customer_id").cast("bigint").alias("stored_customer_id")
+    )
+    by_owner = F.col("event_customer_id").eqNullSafe(F.col("stored_customer_id"))
+    owner_transactions = F.max(F.when(by_owner, F.col("transactions"))).over(Window.partitionBy("account_id"))
+    return (
+        pairs.join(owners, "account_id")
+        .withColumn("owner_transactions", F.coalesce(owner_transactions, F.lit(0).cast("bigint")))
+        .where(~by_owner)
+        .select(
+            "account_id", "event_customer_id", "stored_customer_id", "transactions", "owner_transactions",
+            "first_hour", "last_hour",
+        )
+    )

@@ -92,3 +92,11 @@ def bronze_rejects(spark: SparkSession, root: str) -> DataFrame:
     store = work_dir(spark, "log")
     raw_store.quarantine(spark, store, raw_store.append_log(spark, messages(spark, root), store))
     return raw_store.read_rejects(spark, store)
+
+
+def merchant_hourly_velocity(spark: SparkSession, root: str) -> DataFrame:
+    return reports.merchant_hourly_velocity(landed(spark, root))
+
+
+def account_owner_drift(spark: SparkSession, root: str) -> DataFrame:
+    return reports.account_owner_drift(landed(spark, root), dimension(spark, root, "accounts"))

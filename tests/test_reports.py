@@ -22,7 +22,7 @@ def case(request, spark, sf0001, odd_dir):
     records = []
     for (hour, record_id), (body, _text, fallback) in snap.items():
         row = {n: brute.typed(body, n, k) for n, k in [
-            ("customer_id", "int"), ("merchant_id", "int"), ("amount", "decimal(12,2)"), ("status", "string"),
+            ("customer_id", "int"), ("account_id", "int"), ("merchant_id", "int"), ("amount", "decimal(12,2)"), ("status", "string"),
             ("is_fraud", "int"), ("device_id", "string"), ("risk_score", "int"), ("event_time", "string"),
         ]}
         row.update(hour=hour, record_id=record_id, fallback=fallback)
@@ -134,3 +134,44 @@ def test_top_merchants_by_amount(case):
             want.add((day, rank, merchant, _money(-neg)))
     got = {(r["date"], r["rank"], r["merchant_id"], r["completed_amount"]) for r in _rows(reports.top_merchants_by_amount(landed))}
     assert got == want
+
+
+def test_merchant_hourly_velocity(case):
+    landed, records = case
+    hourly = defaultdict(lambda: [0, decimal.Decimal(0)])
+    for r in records:
+        if r["merchant_id"] is not None:
+            total = hourly[r["merchant_id"], r["hour"]]
+            total[0] += 1
+            total[1] += r["amount"] or 0
+    usual = {
+        m: [statistics.median(v[i] for (n, _), v in hourly.items() if n == m) for i in (0, 1)] for m in {m for m, _ in hourly}
+    }
+    want = {
+        (m, *hour): (n, _money(a), float(usual[m][0]), float(usual[m][1]), n > 3 * usual[m][0] and a > 3 * usual[m][1])
+        for (m, hour), (n, a) in hourly.items()
+    }
+    rows = reports.merchant_hourly_velocity(landed).collect()
+    assert {tuple(r[:5]): (r[5], r[6], r[7], pytest.approx(r[8]), r[9]) for r in rows} == want
+
+
+def test_account_owner_drift(spark, case):
+    landed, records = case
+    accounts = sorted({r["account_id"] for r in records if r["account_id"] is not None})
+    # Made-up owners: none for every third account, else a customer that its records name.
+    named = {r["account_id"]: r["customer_id"] for r in records if r["customer_id"] is not None}
+    owner = {a: None if i % 3 == 0 else named.get(a) for i, a in enumerate(accounts)}
+    want = defaultdict(lambda: [0, []])
+    owned = defaultdict(int)
+    for r in records:
+        account, customer = r["account_id"], r["customer_id"]
+        if account is None or customer is None:
+            continue
+        if owner[account] == customer:
+            owned[account] += 1
+        else:
+            want[account, customer][0] += 1
+            want[account, customer][1].append(dt.datetime(*map(int, r["hour"])))
+    table = spark.createDataFrame(list(owner.items()), "account_id bigint, customer_id bigint")
+    got = {(r[0], r[1]): tuple(r[2:]) for r in reports.account_owner_drift(landed, table).collect()}
+    assert got == {(a, c): (owner[a], n, owned[a], min(h), max(h)) for (a, c), (n, h) in want.items()}

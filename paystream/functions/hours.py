@@ -33,6 +33,16 @@ def written_wall_clock(event_time: Column) -> Column:
     return F.when(matches & offset_ok, clock.try_cast("timestamp_ntz"))
 
 
+def written_instant(event_time: Column) -> Column:
+    """The written date and time as an instant: moved to UTC by its offset, taken as UTC without one."""
+    clock = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), written_wall_clock(event_time))
+    fraction = F.rpad(F.regexp_extract(event_time, r"\.(\d+)", 1), 6, "0").cast("bigint")
+    hour, minute = (F.regexp_extract(event_time, ISO_TIME, i).try_cast("int") for i in (8, 9))
+    seconds = F.coalesce(hour * 3600 + minute * 60, F.lit(0)).cast("bigint")
+    offset = F.when(event_time.rlike(r"-\d{2}:\d{2}$"), -seconds).otherwise(seconds)
+    return F.timestamp_micros(clock + fraction - offset * 1_000_000)
+
+
 def hour_columns(event_time: Column, broker_time: Column) -> dict[str, Column]:
     """year (unpadded), month, day, hour (two digits) and time_fallback for each message.
 

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # Session setting that lets the VARIANT parser keep the last value of a repeated key instead of failing.
 DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
+# NaN, Infinity or -Infinity outside quotes, after the text since the last one.
+_NAMED_NUMBER = r'\G((?:[^"NI-]++|"(?:[^"\\]++|\\.)*+"|-(?!I))*+)(?:NaN|-?Infinity)'
+
 _STRICT = {"allowSingleQuotes": "false", "allowUnquotedControlChars": "false"}
 _INTEGER_TYPES = "^(BIGINT|INT|SMALLINT|TINYINT)$"
 _NUMBER_TYPES = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
@@ -71,6 +74,12 @@ def parse_body(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def parse_fields(text: Column) -> Column:
+    """The body as a VARIANT for reading typed fields, with NaN and infinite numbers standing as one that no typed
+    field can hold. Texts in quotes stay as they are."""
+    return F.coalesce(parse_body(text), parse_body(F.regexp_replace(text, _NAMED_NUMBER, "$1 1e99")))
+
+
 def _field(body: Column, name: str) -> Column:
     return F.variant_get(body, f"$.{name}", "variant")
 

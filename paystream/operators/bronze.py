@@ -93,15 +93,15 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 
 
 def latest_per_key(log: DataFrame) -> DataFrame:
-    """The snapshot: for each (hour, record id) of accepted log rows, the body of the last write and the topic it
-    came from.
+    """The snapshot: for each (hour, record id) of accepted log rows, the body of the last write with its topic and
+    broker time.
 
     Copies of one message are identical, so no separate de-duplication is needed before this aggregation; the
     aggregation combines map-side, so a hot hour or a shared record id such as ``None`` does not pile up rows.
     """
     accepted = log.where(F.col("reject_reason").isNull())
     order = F.struct(*[F.col(c) for c in WRITE_ORDER])
-    winner = F.max_by(F.struct(F.col("raw_json"), F.col("time_fallback"), F.col("topic")), order)
+    winner = F.max_by(F.struct(F.col("raw_json"), F.col("time_fallback"), F.col("topic"), F.col("timestamp")), order)
     return (
         accepted.groupBy(*HOUR_COLUMNS, "record_id")
         .agg(winner.alias("_w"))
@@ -112,6 +112,7 @@ def latest_per_key(log: DataFrame) -> DataFrame:
             F.translate(F.col("_w.raw_json"), "\r\n", "  ").alias("body"),
             F.col("_w.time_fallback").alias("time_fallback"),
             F.col("_w.topic").alias("topic"),
+            F.col("_w.timestamp").alias("timestamp"),
         )
     )
 
@@ -130,7 +131,7 @@ def object_key() -> Column:
 
 def with_typed_columns(df: DataFrame, text_column: str) -> DataFrame:
     """Append the typed event columns parsed from ``text_column``, parsing each body once."""
-    staged = df.withColumn("_body", json_body.parse_body(F.col(text_column)))
+    staged = df.withColumn("_body", json_body.parse_fields(F.col(text_column)))
     body = F.col("_body")
     text = F.col(text_column)
     cols = []

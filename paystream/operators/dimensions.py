@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paystream.operators.ordering import ROWS_PER_BUCKET, batch_bucket, in_sequence
 from paystream.schemas import (
     ACCOUNT_CURRENCIES,
     ACCOUNT_STATUSES,
@@ -217,20 +218,13 @@ def first_new_rows(stored: DataFrame, batch: DataFrame, key: str, columns: list[
 
 def number_rows_after(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Consecutive new ids for batch rows without an id, after the largest stored id, in (batch_id, batch_row)
-    order. Offsets come from a prefix sum over per-batch counts; each batch then numbers its own rows."""
+    order."""
     rows = batch.dropDuplicates(BATCH_KEY).where(F.col(key).isNull()).select(*BATCH_KEY)
     start = stored.agg(F.coalesce(F.max(key), F.lit(0)).alias("_start"))
-    per_batch = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per batch: the running offset is a single ordered pass over the batch summary.
-    offsets = per_batch.withColumn(
-        "_before", F.coalesce(F.sum("_n").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    )
-    within = F.row_number().over(Window.partitionBy("batch_id").orderBy("batch_row"))
     return (
-        rows.withColumn("_i", within)
-        .join(offsets.select("batch_id", "_before"), "batch_id")
+        in_sequence(rows, [], batch_bucket(), BATCH_KEY)
         .crossJoin(start)
-        .select(*BATCH_KEY, (F.col("_start") + F.col("_before") + F.col("_i")).cast("bigint").alias(key))
+        .select(*BATCH_KEY, (F.col("_start") + F.col("place")).cast("bigint").alias(key))
     )
 
 
@@ -239,7 +233,8 @@ def draw_parent(batch: DataFrame, customers: DataFrame, seed: str = "parent") ->
     ``seed:batch_id:batch_row``: repeatable, and uniform over the customers."""
     rows = batch.dropDuplicates(BATCH_KEY).where(F.col("customer_id").isNull()).select(*BATCH_KEY)
     ids = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    ranked = ids.withColumn("_k", F.row_number().over(Window.orderBy("customer_id")) - 1)
+    ranges = F.floor(F.col("customer_id") / ROWS_PER_BUCKET)
+    ranked = in_sequence(ids, [], ranges, ["customer_id"]).select("customer_id", (F.col("place") - 1).alias("_k"))
     n = ids.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 0)
     digest = F.md5(F.concat_ws(":", F.lit(seed), F.col("batch_id").cast("string"), F.col("batch_row").cast("string")))
     h = F.conv(F.substring(digest, 1, 8), 16, 10).cast("decimal(20,0)")
@@ -297,13 +292,11 @@ def _ids_for(batch: DataFrame, key: str, stored_max: Column, outcome: DataFrame)
         .withColumn("_n", F.greatest(F.col("_prev"), F.coalesce(F.col("_g"), F.col("_prev"))) + 1)
         .select("batch_id", "applied", "_n")
     )
-    within = F.row_number().over(Window.partitionBy("batch_id").orderBy("batch_row"))
     numbered = (
-        rows.where(F.col(key).isNull())
-        .withColumn("_i", within)
+        in_sequence(rows.where(F.col(key).isNull()), ["batch_id"], batch_bucket(), ["batch_row"])
         .join(scanned, "batch_id")
-        .withColumn(key, (F.col("_n") + F.col("_i") - 1).cast("bigint"))
-        .drop("_i", "_n", "applied")
+        .withColumn(key, (F.col("_n") + F.col("place") - 1).cast("bigint"))
+        .select(*rows.columns)
     )
     first_in_batch = F.row_number().over(Window.partitionBy("batch_id", key).orderBy("batch_row"))
     given = rows.where(F.col(key).isNotNull()).withColumn("_f", first_in_batch).where(F.col("_f") == 1).drop("_f")
@@ -433,3 +426,18 @@ def first_row_per_key(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
         .agg(F.min_by(F.struct(*[F.col(c) for c in columns]), F.col("_pos")).alias("_r"))
         .select("_r.*")
     )
+
+
+def unfit_columns(table: DataFrame, name: str, customers: DataFrame | None = None) -> DataFrame:
+    """The rows of a table with ``unfit_columns``: columns whose text is over its limit or whose integer is beyond
+    32 bits, in table order. An account's owner is unfit too if it is not among ``customers``."""
+    key, columns, lengths = DIMENSIONS[name]
+    unfit = {c: _too_long(F.col(c), limit) for c, limit in lengths.items()}
+    unfit |= {c: _out_of_int(F.col(c)) for c in INT_COLUMNS[name]}
+    unfit[key] = unfit[key] | F.col(key).isNull()
+    if customers is not None:
+        owners = customers.select(F.col("customer_id").alias("_owner")).distinct()
+        table = table.join(owners, F.col("customer_id") == F.col("_owner"), "left")
+        unfit["customer_id"] = unfit["customer_id"] | (F.col("customer_id").isNotNull() & F.col("_owner").isNull())
+    names = F.array(*[F.when(unfit[c], F.lit(c)) for c in columns if c in unfit])
+    return table.select(*columns, F.filter(names, lambda c: c.isNotNull()).alias("unfit_columns"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paystream.functions import hours
 from paystream.schemas import HOUR_COLUMNS, TOTAL_TYPE
 
 
@@ -129,13 +130,6 @@ def device_sharing(landed: DataFrame, min_customers: int = 3) -> DataFrame:
     )
 
 
-def event_instant(event_time: Column) -> Column:
-    """The written event time as an absolute instant: its offset applied, UTC when it names none."""
-    text = F.when(F.length(event_time) == 10, F.concat(event_time, F.lit("T00:00:00"))).otherwise(event_time)
-    zoned = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.try_to_timestamp(F.regexp_replace(zoned, "Z$", "+00:00"), F.lit("yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]XXX"))
-
-
 def customer_velocity(landed: DataFrame, span_minutes: int = 10) -> DataFrame:
     """Each customer's largest number of transactions within any span of ``span_minutes`` minutes.
 
@@ -147,7 +141,7 @@ def customer_velocity(landed: DataFrame, span_minutes: int = 10) -> DataFrame:
     span = span_minutes * 60 * 1_000_000
     timed = (
         landed.where(F.col("customer_id").isNotNull() & ~F.col("time_fallback"))
-        .withColumn("_t", F.unix_micros(event_instant(F.regexp_replace(F.col("event_time"), " ", "T"))))
+        .withColumn("_t", F.unix_micros(hours.written_instant(F.col("event_time"))))
         .where(F.col("_t").isNotNull())
         .select("customer_id", "_t", F.floor(F.col("_t") / span).alias("_home"))
     )

@@ -74,13 +74,7 @@ def status_versions(messages: DataFrame, topic: str = "transactions.raw") -> Dat
     """
     staged = (
         accepted_messages(messages.where(F.col("topic") == topic))
-        .withColumn("_body", json_body.parse_body(F.col("raw_json")))
-        .withColumn(
-            "_status",
-            F.when(F.col("_body").isNotNull(), json_body.string_field(F.col("_body"), "status")).otherwise(
-                F.get_json_object(F.col("raw_json"), "$.status")
-            ),
-        )
+        .withColumn("_status", json_body.string_field(json_body.parse_fields(F.col("raw_json")), "status"))
     )
     order = F.when(F.col("_status").isNotNull(), F.struct("timestamp", "partition", "offset"))
     return (
@@ -98,10 +92,7 @@ def status_versions(messages: DataFrame, topic: str = "transactions.raw") -> Dat
 def first_deliveries(accepted: DataFrame) -> DataFrame:
     """Per body transaction id that is a JSON string, its first delivery: least (timestamp, topic, partition,
     offset), with the message text."""
-    body = json_body.parse_body(F.col("raw_json"))
-    is_string = F.when(body.isNull(), F.col("raw_json").rlike(r'"transaction_id"\s*:\s*"')).otherwise(
-        json_body.field_type(body, "transaction_id") == "STRING"
-    )
+    is_string = json_body.field_type(json_body.parse_fields(F.col("raw_json")), "transaction_id") == "STRING"
     keyed = accepted.where(is_string).withColumn("transaction_id", F.col("record_id"))
     first = F.min_by(
         F.struct("topic", "partition", "offset", "timestamp", "raw_json"),

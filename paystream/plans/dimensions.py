@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paystream.operators import dimensions
 from paystream.plans.common import dimension, work_dir
 from paystream.schemas import DIMENSIONS
-from paystream.sources import pieces
+from paystream.sources import dimension_tables, pieces
 
 BATCH_TABLES = {"customers": "customer_batches", "accounts": "account_batches", "merchants": "merchant_batches"}
 
@@ -157,7 +157,8 @@ def load_batches(spark: SparkSession, batches: dict[str, DataFrame], target: str
     commit_load(spark, target, {**result.added, "report": result.report})
 
 
-def _load_all(spark: SparkSession, root: str) -> str:
+def load_all(spark: SparkSession, root: str) -> str:
+    """Apply all load batches to a copy of the stored tables and return where that store lies."""
     target = work_dir(spark, "dimension-load")
     start_store(spark, stored_tables(spark, root), target)
     load_batches(spark, batch_tables(spark, root), target)
@@ -165,19 +166,54 @@ def _load_all(spark: SparkSession, root: str) -> str:
 
 
 def incremental_dimension_load(spark: SparkSession, root: str) -> DataFrame:
-    return load_report(spark, _load_all(spark, root))
+    return load_report(spark, load_all(spark, root))
 
 
 def customers_after_load(spark: SparkSession, root: str) -> DataFrame:
-    return loaded_table(spark, _load_all(spark, root), "customers")
+    return loaded_table(spark, load_all(spark, root), "customers")
 
 
 def accounts_after_load(spark: SparkSession, root: str) -> DataFrame:
-    return loaded_table(spark, _load_all(spark, root), "accounts")
+    return loaded_table(spark, load_all(spark, root), "accounts")
 
 
 def merchants_after_load(spark: SparkSession, root: str) -> DataFrame:
-    return loaded_table(spark, _load_all(spark, root), "merchants")
+    return loaded_table(spark, load_all(spark, root), "merchants")
+
+
+def load_declared(spark: SparkSession, sources: dict[str, DataFrame], database: str, quarantine: str) -> DataFrame:
+    """Load the fit rows of each source table into the declared tables of ``database``, customers before accounts, and
+    write the others whole to ``quarantine``, each with its unfit columns.
+
+    Rows whose key a table or the quarantine already holds are left out, so a second run adds nothing. Returns one row
+    per source row.
+    """
+    dimension_tables.create_dimension_tables(spark, database)
+    report = None
+    for name in dimensions.TABLE_ORDER:
+        key, columns, _ = DIMENSIONS[name]
+        table, aside = f"{database}.{name}", f"{quarantine}/{name}"
+        owners = dimension_tables.read_dimension(spark, f"{database}.customers") if name == "accounts" else None
+        judged = dimensions.unfit_columns(sources[name], name, owners)
+        fit = F.size("unfit_columns") == 0
+        held = dimension_tables.read_dimension(spark, table, [key])
+        dimension_tables.write_dimension(judged.where(fit).select(*columns).join(held, key, "left_anti").select(*columns), table)
+
+        run, held = pieces.next_run(spark, aside), pieces.read(spark, aside)
+        unfit = judged.where(~fit)
+        new = unfit if held is None else unfit.join(held.select(key), key, "left_anti").select(*unfit.columns)
+        pieces.add(spark, aside, run, lambda: new)
+        part = judged.select(F.lit(name).alias("table_name"), F.col(key).cast("bigint").alias("key_value"), fit.alias("loaded"), "unfit_columns")
+        report = part if report is None else report.union(part)
+    return report
+
+
+def load_declared_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Fill a new database, kept in the shared folder, with the stored tables' fit rows."""
+    store = work_dir(spark, "declared")
+    database = store.rsplit("/", 1)[1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{store}/tables'")
+    return load_declared(spark, stored_tables(spark, root), database, f"{store}/quarantine")
 
 
 # Reference SQL of the simpler dimension jobs, over views named after the tables; the tests run it with DuckDB

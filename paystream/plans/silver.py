@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paystream.operators import silver
+from paystream.operators import conform, silver
 from paystream.plans.common import messages, work_dir
 from paystream.sources import raw_store
 from paystream.streaming import landing
@@ -30,3 +30,8 @@ def silver_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def status_versions(spark: SparkSession, root: str) -> DataFrame:
     return silver.status_versions(messages(spark, root))
+
+
+def conform_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of each transaction with mended values and a report of what could not be mended."""
+    return conform.conform(conform.latest_bodies(silver.accepted_messages(messages(spark, root))))

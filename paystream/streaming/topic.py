@@ -41,13 +41,12 @@ def run_batches(
     return query
 
 
-def run_to_sink(stream: DataFrame, path: str, checkpoint: str, mode: str = "append") -> None:
-    """Write a streaming result to Parquet files at ``path`` until the available input is processed."""
+def run_to_sink(stream: DataFrame, options: dict[str, str], checkpoint: str, fmt: str = "parquet") -> None:
+    """Write a streaming result to the sink that ``options`` name until the available input is processed."""
     query = (
-        stream.writeStream.format("parquet")
-        .option("path", path)
+        stream.writeStream.format(fmt)
+        .options(**options)
         .option("checkpointLocation", checkpoint)
-        .outputMode(mode)
         .trigger(availableNow=True)
         .start()
     )

@@ -102,3 +102,35 @@ def snapshot(rows):
         if key not in best or order > best[key][0]:
             best[key] = (order, body, text, fb)
     return {k: (v[1], v[2], v[3]) for k, v in best.items()}
+
+
+FIELDS = [
+    ("event_time", "string"), ("transaction_id", "string"), ("customer_id", "int"), ("account_id", "int"),
+    ("merchant_id", "int"), ("merchant_category", "string"), ("transaction_type", "string"), ("channel", "string"),
+    ("amount", "decimal"), ("currency", "string"), ("status", "string"), ("is_fraud", "int"), ("risk_score", "int"),
+    ("device_id", "string"), ("ip_country", "string"), ("city", "string"), ("source_system", "string"), ("event_id", "string"),
+]
+
+
+def instant(value):
+    """The written time as an aware datetime in UTC; None if it names no real time."""
+    clock = written_clock(value)
+    if clock is None:
+        return None
+    fraction = re.search(r"\.(\d+)", value)
+    offset = re.search(r"\d{2}:\d{2}.*([+-])(\d{2}):(\d{2})$", value)
+    shift = dt.timedelta(0)
+    if offset:
+        shift = dt.timedelta(hours=int(offset[2]), minutes=int(offset[3])) * (1 if offset[1] == "+" else -1)
+    micros = int(fraction[1].ljust(6, "0")) if fraction else 0
+    return clock.replace(tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros) - shift
+
+
+def accepted(rows):
+    """Distinct accepted messages as (delivery order, body)."""
+    found = {}
+    for r in rows:
+        reason, body, _ = classify(r["value"])
+        if reason is None:
+            found[r["topic"], r["partition"], r["offset"]] = ((r["timestamp"], r["topic"], r["partition"], r["offset"]), body)
+    return list(found.values())

@@ -17,14 +17,10 @@ DAY = 24 * HOUR
 
 def timed_records(landed: DataFrame) -> DataFrame:
     """Landed records that carry a usable event time, with ``t``, its instant in microseconds."""
-    instant = hours.written_instant(F.col("event_time"))
-    return (
-        landed.where(~F.col("time_fallback"))
-        .select(
-            *HOUR_COLUMNS, "record_id", "is_fraud", "customer_id", "device_id", "merchant_id", "amount",
-            F.unix_micros(instant).alias("t"),
-        )
-        .where(F.col("t").isNotNull())
+    # A record without the fallback hour has an instant. A filter on the instant itself would parse each body twice.
+    return landed.where(~F.col("time_fallback")).select(
+        *HOUR_COLUMNS, "record_id", "is_fraud", "customer_id", "device_id", "merchant_id", "amount",
+        F.unix_micros(hours.written_instant(F.col("event_time"))).alias("t"),
     )
 
 

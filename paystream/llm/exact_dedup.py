@@ -1,9 +1,9 @@
 """Exact deduplication of documents with a keyed streaming state that never expires.
 
-Every document becomes a narrow row: the SHA-256 of its text without white space, its length, its id and the file
-that holds it. A stream over these rows keeps one state entry per digest on disk (RocksDB): how often the digest
+Every document becomes a narrow row: the SHA-256 of its text without white space, its length, its id and the place
+in the files that holds it. A stream over these rows keeps one state entry per digest on disk (RocksDB): how often the digest
 occurred, and the id and locator of the document that stays. A digest seen before is only a hit: the texts behind
-it are then read through their ids and locators and compared in full.
+it are then read through their locators and compared in full.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paystream.llm.row_keys import ROW_KEY, with_row_key
 from paystream.plans.common import work_dir
 from paystream.sources.tables import read_table
 
@@ -59,9 +60,14 @@ def deduplicate(spark: SparkSession, docs: DataFrame, digest_bits: int = 256) ->
     rows; further columns are ignored. ``digest_bits`` shortens the state's key, which makes different texts meet
     under one key; the comparison of the full texts then separates them.
     """
+    return _result(_grouped(spark, with_row_key(spark, docs), digest_bits))
+
+
+def _grouped(spark: SparkSession, docs: DataFrame, digest_bits: int = 256) -> DataFrame:
+    """Per row of ``docs``, which has row keys: its key as ``locator``, and its group's best row and size as ``g``."""
     store = work_dir(spark, "exact-dedup")
     body = squeezed(F.col("text"))
-    rows = docs.select("doc_id", "text", F.input_file_name().alias("locator"))
+    rows = docs.select("doc_id", "text", F.col(ROW_KEY).alias("locator"))
     rows.select(
         "doc_id",
         "locator",
@@ -71,7 +77,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, digest_bits: int = 256) ->
     ).withColumn("digest", F.substring("text_sha256", 1, digest_bits // 4)).write.parquet(f"{store}/landed")
     landed = spark.read.parquet(f"{store}/landed")
     if landed.isEmpty():
-        return _result(landed.select("*", F.struct(_best().alias("best"), F.lit(1).cast("long").alias("group_size")).alias("g")))
+        return landed.select("*", F.struct(_best().alias("best"), F.lit(1).cast("long").alias("group_size")).alias("g"))
     _run_state(spark, f"{store}/landed", landed.schema, f"{store}/state").select(
         F.col("key.digest"), F.struct("value.*").alias("g")
     ).write.parquet(f"{store}/groups")
@@ -79,17 +85,16 @@ def deduplicate(spark: SparkSession, docs: DataFrame, digest_bits: int = 256) ->
     entry = groups.select("digest", F.struct(*[F.col("g")[c].alias(n) for c, n in zip(groups.schema["g"].dataType.names, ("best", "group_size"))]).alias("g"))
     members = landed.join(entry, "digest")
 
-    hits = members.where(F.col("g.group_size") > 1).select("doc_id", "locator", "digest", "text_sha256", "n_chars", "row", (F.col("row") == F.col("g.best.row")).alias("stays"))
-    texts = rows.select(F.col("doc_id").alias("_id"), F.col("locator").alias("_file"), body.alias("body"))
-    read = hits.join(texts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("locator") == F.col("_file")))
+    hits = members.where(F.col("g.group_size") > 1).select("doc_id", "locator", "digest", "text_sha256", "n_chars", "row", _stays().alias("stays"))
+    read = hits.join(rows.select("locator", body.alias("body")), "locator")
     held = read.where("stays").select(F.col("digest").alias("_digest"), F.col("body").alias("held"))
     read.join(held, (F.col("digest") == F.col("_digest")) & (F.col("body") != F.col("held"))).select(
         *hits.columns, "body"
     ).write.parquet(f"{store}/unequal")
     unequal = spark.read.parquet(f"{store}/unequal")
     if unequal.isEmpty():
-        return _result(members)
-    return _result(_by_full_text(members, unequal))
+        return members
+    return _by_full_text(members, unequal)
 
 
 def _by_full_text(members: DataFrame, unequal: DataFrame) -> DataFrame:
@@ -111,12 +116,16 @@ def _by_full_text(members: DataFrame, unequal: DataFrame) -> DataFrame:
     )
 
 
+def _stays() -> Column:
+    return F.col("row") == F.col("g.best.row")
+
+
 def _result(members: DataFrame) -> DataFrame:
     return members.select(
         "doc_id",
         F.col("g.best.doc_id").alias("keep_id"),
         F.col("g.group_size").alias("group_size"),
-        (F.col("row") == F.col("g.best.row")).alias("kept"),
+        _stays().alias("kept"),
         "text_sha256",
     )
 
@@ -127,6 +136,7 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def without_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    kept = deduplicate(spark, docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The documents that stay, with all their columns: one row of each group, whether or not its id is null or repeated."""
+    keyed = with_row_key(spark, docs)
+    kept = _grouped(spark, keyed).where(_stays()).select(F.col("locator").alias(ROW_KEY))
+    return keyed.join(kept, ROW_KEY, "left_semi").drop(ROW_KEY)

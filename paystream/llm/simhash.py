@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from paystream.llm.components import connected
 from paystream.llm.gray_index import finer_masks, near_pairs
+from paystream.llm.row_keys import ROW_KEY, with_row_key
 from paystream.plans.common import work_dir
 from paystream.sources.tables import read_table
 
@@ -49,15 +50,16 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(ones * 2 > total).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Rows (doc_id, pattern), pattern being the fingerprint as a signed 64-bit number."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, others: tuple[str, ...] = ()) -> DataFrame:
+    """Rows (doc_id, pattern), pattern being the fingerprint as a signed 64-bit number, and the columns ``others``."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(text.as_py(), shingle_words) for text in batch["text"]]
-            yield pa.record_batch({"doc_id": batch["doc_id"].cast(pa.int64()), "pattern": pa.array(prints, pa.int64())})
+            yield pa.record_batch({"doc_id": batch["doc_id"].cast(pa.int64()), "pattern": pa.array(prints, pa.int64())} | {n: batch[n] for n in others})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, "doc_id long, pattern long")
+    schema = ", ".join(["doc_id long, pattern long", *(f"`{n}` {docs.schema[n].dataType.simpleString()}" for n in others)])
+    return docs.select(F.col("doc_id").cast("long"), "text", *others).mapInArrow(scan, schema)
 
 
 def _descend(rows: DataFrame, distance: int) -> DataFrame:
@@ -124,9 +126,15 @@ def near_duplicates(
     no group of its own making but gets the component of its fingerprint, null if no other row has it. Repeated rows
     repeat in the result; an empty table gives no rows; further columns are ignored.
     """
+    path = f"{work_dir(spark, 'simhash-prints')}/prints"
+    fingerprints(docs, shingle_words).write.parquet(path)
+    found = _components(spark, spark.read.parquet(path), max_bits, node_rows)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("pattern"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _components(spark: SparkSession, prints: DataFrame, max_bits: int = MAX_BITS, node_rows: int = NODE_ROWS) -> DataFrame:
+    """Adds component_id to stored rows (doc_id, pattern)."""
     store = work_dir(spark, "simhash")
-    fingerprints(docs, shingle_words).write.parquet(f"{store}/prints")
-    prints = spark.read.parquet(f"{store}/prints")
     prints.where("doc_id is not null").groupBy("pattern").agg(F.min("doc_id").alias("node")).write.parquet(f"{store}/nodes")
     nodes = spark.read.parquet(f"{store}/nodes")
 
@@ -152,7 +160,7 @@ def near_duplicates(
 
     components = connected(spark, links)
     reached = nodes.join(components, nodes["node"] == components["id"], "left").select("pattern", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(reached, "pattern", "left").select("doc_id", F.lower(F.lpad(F.hex("pattern"), 16, "0")).alias("fingerprint"), "component_id")
+    return prints.join(reached, "pattern", "left")
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -161,6 +169,14 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of each group, with all its columns."""
-    kept = near_duplicates(spark, docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The document with the smallest id of each group, with all its columns.
+
+    A row without a doc_id stays only if all of its group lack one; of rows that repeat the smallest id one stays.
+    """
+    keyed = with_row_key(spark, docs)
+    store = work_dir(spark, "simhash-rows")
+    numbered = keyed.select(F.monotonically_increasing_id().alias("number"), F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW_KEY).alias("source"), "text")
+    fingerprints(numbered.withColumnRenamed("number", "doc_id"), others=("source",)).write.parquet(f"{store}/prints")
+    prints = spark.read.parquet(f"{store}/prints")
+    kept = _components(spark, prints).groupBy("component_id").agg(F.min("source").alias("source")).select(F.col(f"source.{ROW_KEY}").alias(ROW_KEY))
+    return keyed.join(kept, ROW_KEY, "left_semi").drop(ROW_KEY)

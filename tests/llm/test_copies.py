@@ -45,6 +45,30 @@ def test_exact_copies(spark, docs, digest_bits):
         assert (row.keep_id, row.group_size) == (min(members)[2], len(members))
 
 
+def test_copies_among_rows_without_ids_and_with_repeated_ids(spark, scratch_dir):
+    # made-up texts in one file, so that only the row itself tells where a text stands
+    rows = [(None, "a b"), (None, "ab"), (None, "c"), (5, "c"), (5, "d"), (5, "d "), (None, "e")]
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(f"{scratch_dir}/docs")
+    found = exact_dedup.deduplicate(spark, spark.read.parquet(f"{scratch_dir}/docs")).collect()
+    sizes = sorted((row.doc_id or 0, row.keep_id or 0, row.group_size, row.kept) for row in found)
+    assert sizes == [(0, 0, 1, True), (0, 0, 2, False), (0, 0, 2, True), (0, 5, 2, False), (5, 5, 2, False), (5, 5, 2, True), (5, 5, 2, True)]
+
+
+@pytest.mark.parametrize("stored", [True, False])
+@pytest.mark.parametrize("stage", [exact_dedup.without_copies, simhash.one_of_each_group])
+def test_one_row_of_each_text_stays(spark, scratch_dir, stage, stored):
+    """Neither a missing id nor one that is repeated decides whether a text stays."""
+    texts = [" ".join(WORDS[i : i + 40]) for i in range(0, 200, 40)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[2]), (7, texts[3]), (None, texts[3]), (8, texts[4]), (9, texts[4])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("kept", F.lit("x"))
+    if stored:
+        docs.write.parquet(f"{scratch_dir}/docs")
+        docs = spark.read.parquet(f"{scratch_dir}/docs")
+    found = stage(spark, docs)
+    assert found.columns == docs.columns
+    assert sorted((row.text, row.doc_id or 0) for row in found.collect()) == sorted(zip(texts, (0, 0, 7, 7, 8)))
+
+
 def plain_fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystream.llm.folds import in_fold
@@ -22,8 +22,8 @@ from paystream.plans.common import work_dir
 from paystream.sources.tables import read_table
 
 ORDER = 4
-#: Sequences are told apart by so many bits of their hash, so a model has at most 2 ** SLOT_BITS of them per language.
-SLOT_BITS = 20
+#: Most sequences that a counting task holds before it passes them on.
+HELD = 1 << 20
 NONE = "und"
 #: Steepness of the score over the lead in cross-entropy, from which the best for the learning texts is taken.
 STEEPNESS = (1.0, 2.0, 4.0, 8.0, 16.0, 32.0, 64.0)
@@ -45,30 +45,32 @@ def sequences(rows: list[int], texts: list[str]) -> tuple[np.ndarray, np.ndarray
     return grams, np.asarray(rows, np.int64)[owner]
 
 
-def slots(grams: np.ndarray) -> np.ndarray:
-    return (mixed(grams.view(np.uint64)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
 def count_sequences(docs: DataFrame) -> DataFrame:
-    """Rows (lang, slot, gram, n) over all texts; sequences that share a slot count as the smallest of them."""
+    """Rows (lang, gram, n): how often each sequence occurs in all texts of a language."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, np.ndarray] = {}
-        least = np.full(1 << SLOT_BITS, np.iinfo(np.int64).max)
+        held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+
+        def merged(lang: str) -> pa.RecordBatch:
+            grams, place = np.unique(np.concatenate([g for g, _ in held[lang]]), return_inverse=True)
+            n = np.bincount(place, np.concatenate([n for _, n in held[lang]])).astype(np.int64)
+            held[lang] = [(grams, n)]
+            return pa.record_batch({"lang": pa.array([lang] * len(grams), pa.string()), "gram": grams, "n": n})
+
         for batch in batches:
             langs = np.array(batch["lang"].to_pylist(), object)
             for lang in set(langs):
                 for rows, texts, _ in parts(batch["text"].filter(pa.array(langs == lang))):
-                    grams, _ = sequences(rows, texts)
-                    at = slots(grams)
-                    np.minimum.at(least, at, grams)
-                    counts[lang] = counts.get(lang, 0) + np.bincount(at, minlength=1 << SLOT_BITS)
-        for lang, n in counts.items():
-            seen = np.flatnonzero(n)
-            yield pa.record_batch({"lang": pa.array([lang] * len(seen)), "slot": pa.array(seen), "gram": pa.array(least[seen]), "n": pa.array(n[seen])})
+                    held.setdefault(lang, []).append(np.unique(sequences(rows, texts)[0], return_counts=True))
+                    if sum(len(g) for g, _ in held[lang]) > HELD:
+                        found = merged(lang)
+                        if len(found) > HELD // 2:
+                            yield found
+                            del held[lang]
+        for lang in [*held]:
+            yield merged(lang)
 
-    found = docs.select("text", "lang").mapInArrow(scan, "lang string, slot long, gram long, n long")
-    return found.groupBy("lang", "slot").agg(F.min("gram").alias("gram"), F.sum("n").alias("n"))
+    return docs.select("text", "lang").mapInArrow(scan, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
 def last(grams: np.ndarray, length: int) -> np.ndarray:
@@ -83,10 +85,15 @@ class Table(NamedTuple):
     values: np.ndarray
 
     @classmethod
-    def of(cls, grams: np.ndarray, values: np.ndarray) -> Table:
-        hashes = mixed(grams.view(np.uint64))
+    def of(cls, rows: DataFrame) -> Table:
+        """Gathers rows of a sequence and its value for each language."""
+        found = rows.toArrow()
+        hashes = mixed(found[0].to_numpy().view(np.uint64))
         order = np.argsort(hashes)
-        return cls(hashes[order], values[order].astype(np.float32))
+        values = np.empty((len(order), found.num_columns - 1), np.float32)
+        for i in range(values.shape[1]):
+            values[:, i] = found[i + 1].to_numpy()[order]
+        return cls(hashes[order], values)
 
     def find(self, grams: np.ndarray) -> np.ndarray:
         """Places of the sequences, -1 for those that aren't there."""
@@ -98,7 +105,8 @@ class Table(NamedTuple):
 class Model(NamedTuple):
     """Log-probabilities by sequence length and what a context that was seen leaves to shorter ones.
 
-    ``directory`` gives the place of a longest sequence by the leading bits of its hash.
+    ``directory`` gives the place of a longest sequence by the leading bits of its hash, of the last one if several share
+    them; it has more than one entry for each sequence.
     """
 
     languages: list[str]
@@ -109,9 +117,11 @@ class Model(NamedTuple):
     def entropies(self, grams: np.ndarray) -> np.ndarray:
         """Minus the log-probability of each sequence's last character, per language."""
         top, hashes = self.scores[-1], mixed(grams.view(np.uint64))
-        at = self.directory[hashes >> np.uint64(64 - SLOT_BITS)]
+        at = self.directory[hashes >> np.uint64(65 - len(self.directory).bit_length())]
+        other = np.flatnonzero((at >= 0) & (top.hashes[at] != hashes))
+        at[other] = top.find(grams[other])
         out = top.values[at]
-        rest = np.flatnonzero((at < 0) | (top.hashes[at] != hashes))
+        rest = np.flatnonzero(at < 0)
         out[rest] = 0
         for length in range(ORDER - 1, -1, -1):
             if not len(rest):
@@ -129,53 +139,66 @@ class Model(NamedTuple):
         return -out
 
 
-def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    unique, place = np.unique(keys, return_inverse=True)
-    total = np.zeros((len(unique), values.shape[1]))
-    np.add.at(total, place, values)
-    return unique, total, place
+def smooth(spark: SparkSession, counted: DataFrame, languages: list[str]) -> Model:
+    """Interpolated Kneser-Ney: longest sequences by count, shorter ones by how many characters precede them.
+
+    Spark counts and computes for all ``counted`` rows (lang, gram, n); only the finished values are gathered.
+    """
+    store, every = work_dir(spark, "language-model"), range(len(languages))
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{store}/{name}")
+        return spark.read.parquet(f"{store}/{name}")
+
+    def ending(length: int) -> Column:
+        return F.col("gram").bitwiseAND(F.lit((1 << 16 * length) - 1).cast("long"))
 
+    def logs(rows: DataFrame, key: str, value: str) -> DataFrame:
+        return rows.select(key, *[F.log(f"{value}{i}").cast("float") for i in every])
 
-def smooth(grams: np.ndarray, counts: np.ndarray, languages: list[str]) -> Model:
-    """Interpolated Kneser-Ney: longest sequences by count, shorter ones by how many characters precede them."""
-    levels = [(grams, counts)]
+    counts = [F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0)).alias(f"n{i}") for i, name in enumerate(languages)]
+    levels = [stored(counted.groupBy("gram").agg(*counts), f"counts-{ORDER}")]
     for length in range(ORDER - 1, 0, -1):
-        tails, preceded, _ = _summed(last(levels[0][0], length), (levels[0][1] > 0).astype(float))
-        levels.insert(0, (tails, preceded))
-    symbols = len(levels[0][0]) + 1
-    uniform = np.full((1, len(languages)), 1 / symbols)
-    scores, left = [Table(np.zeros(1, np.uint64), np.log(uniform).astype(np.float32))], []
-    shorter, lower = np.zeros(1, np.int64), uniform
-    for length, (keys, n) in enumerate(levels, 1):
-        once, twice = (n == 1).sum(axis=0), (n == 2).sum(axis=0)
-        discount = np.where(once > 0, once / np.maximum(once + 2 * twice, 1), 0.5).clip(0.05, 0.95)
-        contexts, total, place = _summed(keys >> 16, n)
-        kinds = _summed(keys >> 16, (n > 0).astype(float))[1]
-        share = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
-        tail = np.searchsorted(shorter, last(keys, length - 1)) if length > 1 else np.zeros(len(keys), int)
-        chance = np.maximum(n - discount, 0) / np.maximum(total[place], 1) + share[place] * lower[tail]
-        scores.append(Table.of(keys, np.log(chance)))
-        left.append(Table.of(contexts, np.log(share)))
-        shorter, lower = keys, chance
-    directory = np.full(1 << SLOT_BITS, -1, np.int32)
-    directory[(scores[-1].hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)] = np.arange(len(grams))
+        preceded = [F.count_if(F.col(f"n{i}") > 0).alias(f"n{i}") for i in every]
+        levels.insert(0, stored(levels[0].groupBy(ending(length).alias("gram")).agg(*preceded), f"counts-{length}"))
+    uniform = 1 / (levels[0].count() + 1)
+    scores, left = [Table(np.zeros(1, np.uint64), np.full((1, len(languages)), np.log(uniform), np.float32))], []
+    lower = None
+    for length, level in enumerate(levels, 1):
+        rare = level.agg(*[F.count_if(F.col(f"n{i}") == times) for times in (1, 2) for i in every]).first()
+        once, twice = np.array(rare, float).reshape(2, -1)
+        discount = np.where(once > 0, once / np.maximum(once + 2 * twice, 1), 0.5).clip(0.05, 0.95).tolist()
+        level = level.withColumn("context", F.shiftright("gram", 16))
+        total = [F.sum(f"n{i}").alias(f"total{i}") for i in every]
+        share = [F.when(F.sum(f"n{i}") > 0, discount[i] * F.count_if(F.col(f"n{i}") > 0) / F.sum(f"n{i}")).otherwise(1.0).alias(f"share{i}") for i in every]
+        contexts = stored(level.groupBy("context").agg(*total, *share), f"contexts-{length}")
+        rows = level.join(contexts, "context")
+        if lower is None:
+            rows = rows.withColumns({f"lower{i}": F.lit(uniform) for i in every})
+        else:
+            shorter = lower.select(F.col("gram").alias("tail"), *[F.col(f"chance{i}").alias(f"lower{i}") for i in every])
+            rows = rows.withColumn("tail", ending(length - 1)).join(shorter, "tail")
+        chance = [
+            (F.greatest(F.col(f"n{i}") - discount[i], F.lit(0.0)) / F.greatest(f"total{i}", F.lit(1)) + F.col(f"share{i}") * F.col(f"lower{i}")).alias(f"chance{i}")
+            for i in every
+        ]
+        lower = stored(rows.select("gram", *chance), f"chances-{length}")
+        scores.append(Table.of(logs(lower, "gram", "chance")))
+        left.append(Table.of(logs(contexts, "context", "share")))
+    hashes = scores[-1].hashes
+    bits = len(hashes).bit_length() + 1
+    directory = np.full(1 << bits, -1, np.int64 if bits > 31 else np.int32)
+    directory[hashes >> np.uint64(64 - bits)] = np.arange(len(hashes))
     return Model(languages, scores, left, directory)
 
 
 def learn(spark: SparkSession, docs: DataFrame) -> Model | None:
     """The model of all rows (text, lang) with a language; None if no letter was seen."""
-    counted = count_sequences(docs.where("lang is not null")).toPandas()
-    counted = counted[counted["gram"] != 0] if len(counted) else counted
-    if not len(counted):
-        return None
-    languages = sorted(counted["lang"].unique())
-    at, place = np.unique(counted["slot"], return_inverse=True)
-    grams = np.full(len(at), np.iinfo(np.int64).max)
-    np.minimum.at(grams, place, counted["gram"].to_numpy())
-    counts = np.zeros((len(at), len(languages)))
-    counts[place, np.searchsorted(languages, counted["lang"].to_numpy(str))] = counted["n"]
-    order = np.argsort(grams)
-    return smooth(grams[order], counts[order], languages)
+    path = f"{work_dir(spark, 'language-counts')}/counts"
+    count_sequences(docs.where("lang is not null")).write.parquet(path)
+    counted = spark.read.parquet(path)
+    languages = sorted(row.lang for row in counted.select("lang").distinct().collect())
+    return smooth(spark, counted, languages) if languages else None
 
 
 def cross_entropies(spark: SparkSession, docs: DataFrame, model: Model) -> DataFrame:

@@ -1,5 +1,7 @@
 """Classifiers on held-out documents, the smoothing of the language models, and their results for odd rows."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -58,11 +60,31 @@ def test_languages_of_odd_texts(spark):
     assert {row.lang_pred for row in language_id.identify(spark, docs, F.lit(False)).collect()} == {"und"}
 
 
-def test_smoothed_chances_add_up_to_one():
+def test_every_sequence_is_counted_and_found(spark):
+    # random made-up signs, so that nearly every sequence is a new one
+    rng = np.random.default_rng(5)
+    texts = ["".join(map(chr, rng.integers(0x4E00, 0x9000, 30_000))) for _ in range(3)]
+    docs = spark.createDataFrame([(texts[0], "zh"), (texts[1], "zh"), (texts[2], "ja"), (texts[0][:9_000], "ja")], "text string, lang string")
+    expected = Counter()
+    for text, lang in docs.collect():
+        expected.update((lang, gram) for gram in language_id.sequences([0], [text])[0].tolist())
+    counted = language_id.count_sequences(docs)
+    assert {(row.lang, row.gram): row.n for row in counted.collect()} == expected
+    model = language_id.learn(spark, docs)
+    grams = np.unique([gram for _, gram in expected])
+    assert len(model.scores[-1].hashes) == len(grams)
+    assert (model.scores[-1].find(grams) >= 0).all()
+    known = np.array([[(lang, gram) in expected for lang in model.languages] for gram in grams.tolist()])
+    entropies = model.entropies(grams)
+    assert entropies[known].max() < entropies[~known].min()
+
+
+def test_smoothed_chances_add_up_to_one(spark):
     text = "banana bandana and an ananas band"
     grams, _ = language_id.sequences([0], [text])
     unique, n = np.unique(grams, return_counts=True)
-    model = language_id.smooth(unique, n[:, None].astype(float), ["xx"])
+    counted = spark.createDataFrame([("xx", *row) for row in zip(unique.tolist(), n.tolist())], "lang string, gram long, n long")
+    model = language_id.smooth(spark, counted, ["xx"])
     symbols = np.append(np.unique(grams & 0xFFFF), ord("z"))
     for context in ("ana", "nab", "zzz", "d a"):
         packed = 0

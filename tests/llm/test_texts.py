@@ -28,6 +28,27 @@ def test_license_notices(spark):
     assert 0.9 < found[0].coverage < 1
 
 
+def test_whole_licenses_at_every_offset(spark):
+    headers = {
+        "GPL-3.0": "This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.",
+        "AGPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    }
+    whole = {path.stem: path.read_text("utf-8").strip() for path in licenses.TEXTS.glob("*.txt")}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "ISC", "Unlicense"} <= set(whole)
+    cases = [(name, "x" * n + " " + text + " end", 1.0) for name, text in [*headers.items(), *whole.items()] for n in range(8)]
+    # made-up changes: a sentence put in, and another holder's name
+    cases.append(("MIT", whole["MIT"].replace("The above", "This sentence was added by the people who keep the project. The above"), 1.0))
+    cases.append(("BSD-3-Clause", whole["BSD-3-Clause"].replace("copyright holder nor", "University nor"), 0.98))
+    cases.append(("MIT MIT", whole["MIT"] + "\n\n" + whole["MIT"], 1.0))
+    docs = spark.createDataFrame([(i, text) for i, (_, text, _) in enumerate(cases)], "doc_id long, text string")
+    found = {}
+    for row in licenses.scan_licenses(spark, docs).collect():
+        found.setdefault(row.doc_id, []).append(row)
+    for i, (names, _, coverage) in enumerate(cases):
+        assert [row.license for row in found.get(i, [])] == names.split(), (i, names)
+        assert all(row.coverage >= coverage for row in found[i])
+
+
 def test_audit_finds_damaged_records(spark, scratch_dir):
     pages = spark.createDataFrame([(i, f"http://example.org/{i}", f"<p>page é {i}</p>" * (i % 50)) for i in range(400)] + [(None, None, None)], "page_id long, url string, html string")
     records = warc.archive_pages(pages, "2025-01-01T00:00:00Z", records_per_file=150)

@@ -2,7 +2,8 @@
 
 A seed is a fixed mask over neighbouring words that ignores some positions, so a hash over the others still matches
 when an ignored word was replaced. Every hit of a document's hash among the benchmark's is verified by lining up the
-benchmark item with the document around the hit and counting equal words.
+benchmark item with the document around the hit and counting equal words. Alignments that differ by a few words are
+added up, as words were put in or left out between them.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paystream.llm.row_keys import ROW_KEY, with_row_key
 from paystream.llm.words import mixed, parts, split_words
 from paystream.sources.tables import read_table
 
@@ -24,6 +26,10 @@ SEEDS = ("11011011", "11101101", "10110111")
 MIN_WORDS = 5
 #: Share of an item's words that a document must hold in line.
 MIN_OVERLAP = 0.5
+#: An excerpt counts, however long its item, if this many of so many neighbouring words of the item stand in line.
+EXCERPT, EXCERPT_WINDOW = 13, 16
+#: Equal words count towards several alignments only where this many of so many neighbouring words are equal.
+DENSE, DENSE_WINDOW = 6, 8
 #: Benchmark words searched for in one pass over the documents, and sent to every task.
 BLOCK_WORDS = 1 << 20
 _SLOTS = 20
@@ -70,25 +76,48 @@ def build_index(items: list[tuple], seeds: tuple[str, ...] = SEEDS) -> Index:
     return Index(seeds, hashes[order], item[order], place[order], slots, [i for i, _ in items], words, max((len(t or "") for _, t in items), default=0))
 
 
+def dense(same: np.ndarray) -> np.ndarray:
+    """Those equal words that stand among others, not by chance."""
+    window = np.ones(DENSE_WINDOW, np.int64)
+    full = np.convolve(same, window) >= DENSE
+    return same & (np.convolve(full, window, "valid") > 0)
+
+
 def overlaps(words, index: Index, min_overlap: float) -> Iterator[tuple[int, int, float, int, int]]:
     """(row, item number, share of equal words, first and last place among ``words``) of verified hits."""
-    seen = set()
+    starts: dict[tuple[int, int], set[int]] = {}
     for seed in index.seeds:
         hashes = seeded(words.hashes, seed)
         likely = np.flatnonzero(index.slots[hashes >> np.uint64(64 - _SLOTS)])
         low, high = (np.searchsorted(index.hashes, hashes[likely], side) for side in ("left", "right"))
         for at, a, b in zip(likely[high > low].tolist(), low[high > low].tolist(), high[high > low].tolist()):
             for k in range(a, b):
-                item, start = int(index.item[k]), at - int(index.place[k])
-                if (item, start) in seen:
-                    continue
-                seen.add((item, start))
-                own, row = index.words[item], words.row[at]
-                first, last = max(start, 0), min(start + len(own), len(words.hashes))
-                same = (words.hashes[first:last] == own[first - start : last - start]) & (words.row[first:last] == row)
-                if same.sum() >= min_overlap * len(own):
-                    places = np.flatnonzero(same) + first
-                    yield int(row), item, float(same.sum() / len(own)), int(places[0]), int(places[-1])
+                starts.setdefault((int(words.row[at]), int(index.item[k])), set()).add(at - int(index.place[k]))
+    for (row, item), found in starts.items():
+        own = index.words[item]
+        near: list[tuple[int, np.ndarray]] = []
+        for start in sorted(found):
+            first, last = max(start, 0), min(start + len(own), len(words.hashes))
+            same = np.zeros(len(own), bool)
+            same[first - start : last - start] = (words.hashes[first:last] == own[first - start : last - start]) & (words.row[first:last] == row)
+            if same.sum() >= min_overlap * len(own):
+                places = np.flatnonzero(same) + start
+                yield row, item, float(same.sum() / len(own)), int(places[0]), int(places[-1])
+            if near and start - near[-1][0] > max(DENSE_WINDOW, len(own) // 4):
+                yield from _added_up(row, item, near, min_overlap)
+                near = []
+            near.append((start, dense(same)))
+        yield from _added_up(row, item, near, min_overlap)
+
+
+def _added_up(row: int, item: int, near: list[tuple[int, np.ndarray]], min_overlap: float) -> Iterator[tuple[int, int, float, int, int]]:
+    """The hit that neighbouring alignments (start, equal words) make together, if they hold enough of the item."""
+    held = np.logical_or.reduce([same for _, same in near])
+    places = np.unique(np.concatenate([np.flatnonzero(same) + start for start, same in near]))
+    n = min(int(held.sum()), len(places))  # a phrase that the item repeats may stand in the document once
+    excerpt = n >= EXCERPT and np.convolve(held, np.ones(EXCERPT_WINDOW, np.int64)).max() >= EXCERPT
+    if n and (excerpt or n >= min_overlap * len(held)):
+        yield row, item, n / len(held), int(places[0]), int(places[-1])
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple]]:
@@ -105,24 +134,29 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple]]:
 
 
 def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFrame:
-    """Pairs of documents and benchmark items of which at least ``min_overlap`` of the words stand in line.
+    """Pairs of documents and benchmark items of which at least ``min_overlap`` of the words, or an excerpt, stand in line.
 
     Returns doc_id, item_id, overlap (share of the item's words), and start and stop of the passage in the text, in
     characters, for the best place of each pair. Null and empty texts match nothing; rows without a doc_id or item_id
     are searched like any other. Repeated rows give one pair. Without documents or items there are no rows; further
     columns are ignored. The documents are read once for every block of BLOCK_WORDS benchmark words.
     """
-    found = [_search(spark, docs, build_index(block), min_overlap) for block in _blocks(benchmark)]
+    return _leaks(spark, docs.select(F.col("doc_id").cast("long"), "text"), benchmark, min_overlap, "doc_id")
+
+
+def _leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, min_overlap: float, key: str) -> DataFrame:
+    """The pairs with the documents named by the column ``key``."""
+    found = [_search(spark, docs, build_index(block), min_overlap, key) for block in _blocks(benchmark)]
     if not found:
-        return spark.createDataFrame([], "doc_id long, item_id long, overlap double, start long, stop long")
+        return spark.createDataFrame([], f"{key} {docs.schema[key].dataType.simpleString()}, item_id long, overlap double, start long, stop long")
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.union(more)
     best = F.max(F.struct("overlap", -F.col("start"), "stop")).alias("b")
-    return pairs.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "b.overlap", (-F.col("b.col2")).alias("start"), "b.stop")
+    return pairs.groupBy(key, "item_id").agg(best).select(key, "item_id", "b.overlap", (-F.col("b.col2")).alias("start"), "b.stop")
 
 
-def _search(spark: SparkSession, docs: DataFrame, index: Index, min_overlap: float) -> DataFrame:
+def _search(spark: SparkSession, docs: DataFrame, index: Index, min_overlap: float, key: str) -> DataFrame:
     shared = spark.sparkContext.broadcast(index)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,11 +170,11 @@ def _search(spark: SparkSession, docs: DataFrame, index: Index, min_overlap: flo
             if hits:
                 row, item, share, start, stop = zip(*hits)
                 yield pa.record_batch(
-                    [batch["doc_id"].take(pa.array(row)), pa.array(item, pa.int64()), pa.array(share), pa.array(start, pa.int64()), pa.array(stop, pa.int64())],
-                    names=["doc_id", "item_id", "overlap", "start", "stop"],
+                    [batch[key].take(pa.array(row)), pa.array(item, pa.int64()), pa.array(share), pa.array(start, pa.int64()), pa.array(stop, pa.int64())],
+                    names=[key, "item_id", "overlap", "start", "stop"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, "doc_id long, item_id long, overlap double, start long, stop long")
+    return docs.select(key, "text").mapInArrow(scan, f"{key} {docs.schema[key].dataType.simpleString()}, item_id long, overlap double, start long, stop long")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -149,5 +183,7 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns."""
-    return docs.join(find_leaks(spark, docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents that hold no benchmark passage, with all their columns, whether or not their ids are null or repeated."""
+    keyed = with_row_key(spark, docs)
+    leaks = _leaks(spark, keyed, benchmark, MIN_OVERLAP, ROW_KEY).select(ROW_KEY).distinct()
+    return keyed.join(leaks, ROW_KEY, "left_anti").drop(ROW_KEY)

@@ -118,6 +118,21 @@ def test_benchmark_passages(spark, docs):
     assert decontaminate.find_leaks(spark, rows, benchmark.where("false")).count() == 0
 
 
+def test_excerpts_and_interrupted_copies_of_long_passages(spark):
+    # made-up passage of 200 different words
+    item = WORDS[:200]
+    cut = item[:50] + ["extra"] + item[50:100] + ["extra"] + item[100:150] + ["extra"] + item[150:]
+    other = WORDS[200:]
+    texts = [(1, other[:40] + item[60:150] + other[40:]), (2, other[:30] + cut), (3, other + item[20:30]), (None, item[100:120]), (5, other), (5, item[:30])]
+    docs = spark.createDataFrame([(doc_id, " ".join(words)) for doc_id, words in texts], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(70, " ".join(item))], "item_id long, text string")
+    found = {row.doc_id: row for row in decontaminate.find_leaks(spark, docs, benchmark).collect()}
+    assert {doc_id: round(row.overlap, 2) for doc_id, row in found.items()} == {1: 0.45, 2: 1.0, None: 0.1, 5: 0.15}
+    assert " ".join(texts[0][1])[found[1].start : found[1].stop] == " ".join(item[60:150])
+    kept = decontaminate.without_leaks(spark, docs, benchmark).collect()
+    assert sorted((row.doc_id, row.text) for row in kept) == [(3, " ".join(texts[2][1])), (5, " ".join(other))]
+
+
 def test_empty_tables(spark, nothing):
     assert exact_dedup.deduplicate(spark, nothing).count() == 0
     assert simhash.near_duplicates(spark, nothing).count() == 0

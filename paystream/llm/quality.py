@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from paystream.llm.folds import in_fold
 from paystream.llm.labelled import adam, labelled_sample, sigmoid
+from paystream.llm.row_keys import ROW_KEY, with_row_key
 from paystream.llm.words import parts
 from paystream.sources.tables import read_table
 
@@ -115,9 +116,14 @@ def score_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, learn
     of label is missing, every score is the other kind. Repeated rows are scored alike; an empty table gives no rows;
     further columns are ignored.
     """
+    return _scores(spark, docs.withColumn("doc_id", F.col("doc_id").cast("long")), labels, learning, per_label, "doc_id")
+
+
+def _scores(spark: SparkSession, docs: DataFrame, labels: DataFrame, learning: Column, per_label: int, key: str) -> DataFrame:
+    """The scores of the rows named by the column ``key``."""
     texts, known, _ = labelled_sample(docs, labels, "quality", learning, per_label)
     if not len(known) or known.min() == known.max():
-        return docs.select("doc_id", F.lit(float(known[0]) if len(known) else 1.0).alias("score"))
+        return docs.select(key, F.lit(float(known[0]) if len(known) else 1.0).alias("score"))
     shared = spark.sparkContext.broadcast(fit(texts, known))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,9 +137,9 @@ def score_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, learn
             if done:
                 hidden, logits, row = (np.concatenate(x) for x in zip(*done))
                 _, mean = pooled(hidden, logits, np.flatnonzero(np.append(True, row[1:] != row[:-1])))
-                yield pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array(sigmoid(mean @ net.out + net.shift).astype(float))})
+                yield pa.record_batch({key: batch[key], "score": pa.array(sigmoid(mean @ net.out + net.shift).astype(float))})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, "doc_id long, score double")
+    return docs.select(key, "text").mapInArrow(scan, f"{key} {docs.schema[key].dataType.simpleString()}, score double")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -144,6 +150,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are not rejected, with all their columns."""
-    scores = score_quality(spark, docs, labels, ~in_fold(F.col("doc_id"), 5, 0))
-    return docs.join(scores.where(F.col("score") < KEEP_FROM).select("doc_id"), "doc_id", "left_anti")
+    """The documents that are not rejected, with all their columns, each row judged by its own text."""
+    keyed = with_row_key(spark, docs)
+    scores = _scores(spark, keyed, labels, ~in_fold(F.col("doc_id"), 5, 0), PER_LABEL, ROW_KEY)
+    return keyed.join(scores.where(F.col("score") < KEEP_FROM).select(ROW_KEY), ROW_KEY, "left_anti").drop(ROW_KEY)

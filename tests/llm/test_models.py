@@ -27,6 +27,18 @@ def test_quality_of_held_out_documents(spark, folder):
     assert rows["score"].between(0, 1).all()
 
 
+def test_each_row_is_rejected_by_its_own_text(spark):
+    # made-up good and bad texts; the last rows have no id or share one
+    good, bad = "the miller told a long story about number {}", "click buy cheap win now {} click buy"
+    rows = [(i, (good if i % 2 else bad).format(i)) for i in range(200)]
+    odd = [(None, good.format("x")), (None, bad.format("x")), (900, good.format("y")), (900, bad.format("y"))]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    kept = quality.good_documents(spark, docs, labels)
+    assert kept.columns == docs.columns
+    assert {(row.doc_id, row.text) for row in kept.collect()} == {row for row in rows + odd if row[1].startswith("the")}
+
+
 def test_toxicity_of_held_out_documents(spark, folder):
     scores = toxicity.document_toxicity(spark, folder)
     rows, accuracy = held_out(spark, folder, scores, "toxic")

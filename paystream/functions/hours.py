@@ -14,7 +14,8 @@ ISO_TIME = (
 
 def utc_wall_clock(ts: Column) -> Column:
     """A TIMESTAMP as its UTC wall clock, whatever the session time zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def written_wall_clock(event_time: Column) -> Column:
@@ -35,7 +36,9 @@ def written_wall_clock(event_time: Column) -> Column:
 
 def written_instant(event_time: Column) -> Column:
     """The written date and time as an instant: moved to UTC by its offset, taken as UTC without one."""
-    clock = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), written_wall_clock(event_time))
+    written = written_wall_clock(event_time)
+    days = F.unix_date(written.cast("date")).cast("bigint")
+    clock = (days * 86_400 + F.hour(written) * 3600 + F.minute(written) * 60 + F.second(written)) * 1_000_000
     fraction = F.rpad(F.regexp_extract(event_time, r"\.(\d+)", 1), 6, "0").cast("bigint")
     hour, minute = (F.regexp_extract(event_time, ISO_TIME, i).try_cast("int") for i in (8, 9))
     seconds = F.coalesce(hour * 3600 + minute * 60, F.lit(0)).cast("bigint")
@@ -43,34 +46,23 @@ def written_instant(event_time: Column) -> Column:
     return F.timestamp_micros(clock + fraction - offset * 1_000_000)
 
 
-def hour_columns(event_time: Column, broker_time: Column) -> dict[str, Column]:
-    """year (unpadded), month, day, hour (two digits) and time_fallback for each message.
-
-    The event's written clock is used when it names a real instant; otherwise the broker time in UTC.
-    """
-    written = written_wall_clock(event_time)
-    clock = F.coalesce(written, utc_wall_clock(broker_time))
+def _hour_of(clock: Column) -> dict[str, Column]:
+    two_digits = lambda part: F.lpad(part.cast("string"), 2, "0")  # date_format would read the clock in the session's zone
     return {
         "year": F.year(clock).cast("string"),
-        "month": F.lpad(F.month(clock).cast("string"), 2, "0"),
-        "day": F.lpad(F.dayofmonth(clock).cast("string"), 2, "0"),
-        "hour": F.lpad(F.hour(clock).cast("string"), 2, "0"),
-        "time_fallback": written.isNull(),
+        "month": two_digits(F.month(clock)),
+        "day": two_digits(F.dayofmonth(clock)),
+        "hour": two_digits(F.hour(clock)),
     }
 
 
 def with_hour_columns(df: DataFrame, event_time: Column, broker_time: Column) -> DataFrame:
-    """``df`` with the columns of ``hour_columns``; the clock is computed once per row as its own column."""
+    """``df`` with year (unpadded), month, day, hour (two digits) and time_fallback for each message.
+
+    The event's written clock is used when it names a real instant; otherwise the broker time in UTC. The clock is
+    computed once per row as its own column.
+    """
     staged = df.withColumn("_written", written_wall_clock(event_time)).withColumn(
         "_clock", F.coalesce(F.col("_written"), utc_wall_clock(broker_time))
     )
-    clock = F.col("_clock")
-    return staged.withColumns(
-        {
-            "year": F.year(clock).cast("string"),
-            "month": F.date_format(clock, "MM"),
-            "day": F.date_format(clock, "dd"),
-            "hour": F.date_format(clock, "HH"),
-            "time_fallback": F.col("_written").isNull(),
-        }
-    ).drop("_written", "_clock")
+    return staged.withColumns(_hour_of(F.col("_clock")) | {"time_fallback": F.col("_written").isNull()}).drop("_written", "_clock")

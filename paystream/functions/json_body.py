@@ -74,10 +74,10 @@ def parse_body(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def parse_fields(text: Column) -> Column:
+def parse_fields(text: Column, body: Column | None = None) -> Column:
     """The body as a VARIANT for reading typed fields, with NaN and infinite numbers standing as one that no typed
-    field can hold. Texts in quotes stay as they are."""
-    return F.coalesce(parse_body(text), parse_body(F.regexp_replace(text, _NAMED_NUMBER, "$1 1e99")))
+    field can hold. Texts in quotes stay as they are. ``body`` may pass what ``parse_body`` gave for the text."""
+    return F.coalesce(parse_body(text) if body is None else body, parse_body(F.regexp_replace(text, _NAMED_NUMBER, "$1 1e99")))
 
 
 def _field(body: Column, name: str) -> Column:
@@ -124,15 +124,13 @@ def fallback_field(text: Column, name: str, spark_type: str) -> Column:
 def record_id(body: Column, text: Column, position: Column) -> Column:
     """The id a body is stored under: its transaction_id string; ``None`` for JSON null; other values as JSON text;
     the message position when the field is absent."""
+    body = parse_fields(text, body)
     kind = field_type(body, "transaction_id")
-    value = _field(body, "transaction_id")
-    parsed = (
+    fields = F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"})
+    as_written = F.when(parse_body(text).isNull(), F.btrim(fields["transaction_id"], F.lit('"')))  # a number such as NaN
+    return (
         F.when(kind.isNull(), position)
         .when(kind == "VOID", F.lit("None"))
         .when(kind == "STRING", F.try_variant_get(body, "$.transaction_id", "string"))
-        .otherwise(F.to_json(value))
+        .otherwise(F.coalesce(as_written, F.to_json(_field(body, "transaction_id"))))
     )
-    fields = F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"})  # reads numbers such as NaN
-    named = F.coalesce(F.map_contains_key(fields, "transaction_id"), F.lit(False))
-    unparsed = F.when(named, F.coalesce(fields["transaction_id"], F.lit("None"))).otherwise(position)
-    return F.when(body.isNull(), unparsed).otherwise(parsed)

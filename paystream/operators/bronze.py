@@ -38,17 +38,10 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         messages.withColumn("raw_json", json_body.decoded_text(F.col("value")))
         .withColumn("_parsed", json_body.parse_body(F.col("raw_json")))
         .withColumn("reject_reason", json_body.reject_reason(F.col("value"), F.col("raw_json"), F.col("_parsed")))
-        .withColumn("_body", F.when(F.col("reject_reason").isNull(), F.col("_parsed")))
+        .withColumn("_body", F.when(F.col("reject_reason").isNull(), json_body.parse_fields(F.col("raw_json"), F.col("_parsed"))))
     )
     accepted = F.col("reject_reason").isNull()
-    event_time = F.when(
-        accepted,
-        F.coalesce(
-            json_body.string_field(F.col("_body"), "event_time"),
-            F.when(F.col("_body").isNull(), json_body.fallback_field(F.col("raw_json"), "event_time", "string")),
-        ),
-    )
-    with_time = staged.withColumn("_event_time", event_time)
+    with_time = staged.withColumn("_event_time", json_body.string_field(F.col("_body"), "event_time"))
     return (
         hours.with_hour_columns(with_time, F.col("_event_time"), F.col("timestamp"))
         .withColumn(

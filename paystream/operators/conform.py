@@ -51,8 +51,8 @@ def _respelled(text: Column, spellings: list[str]) -> Column:
     return F.coalesce(*[F.when(plain == value.lower(), F.lit(value)) for value in spellings])
 
 
-def _city(text: Column) -> Column:
-    """Composed text; only cities with letters beyond ASCII go through Python."""
+def composed_text(text: Column) -> Column:
+    """Text without surrounding blanks in composed Unicode; only texts with letters beyond ASCII go through Python."""
     trimmed = _trimmed(text)
     composed = _composed(F.when(trimmed.rlike(r"[^\x00-\x7F]"), trimmed))
     return F.coalesce(composed, trimmed)
@@ -90,7 +90,7 @@ def conform(bodies: DataFrame) -> DataFrame:
         elif name == "event_time":
             clean[name] = hours.written_instant(text)
         elif name in SPELLINGS or name == "city":
-            clean[name] = _city(text) if name == "city" else _respelled(text, SPELLINGS[name])
+            clean[name] = composed_text(text) if name == "city" else _respelled(text, SPELLINGS[name])
             repaired[name] = F.col(name) != text
         else:
             clean[name] = text

@@ -344,3 +344,34 @@ def account_owner_drift(landed: DataFrame, accounts: DataFrame) -> DataFrame:
             "first_hour", "last_hour",
         )
     )
+
+
+CUBE_DIMENSIONS = ["day", "merchant_category", "channel"]
+
+
+def transaction_cube(conformed: DataFrame) -> DataFrame:
+    """Counts, spend, frauds and customers of cleaned transactions by day, category and channel, with all subtotals.
+
+    grouped_by names the dimensions that a row is about; the others are NULL there. Transactions are first added up
+    per customer and finest group, so the eight groupings work on those sums.
+    """
+    spent = (F.col("status") == "completed") & (F.col("currency") == "PLN")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("event_time") / 86_400_000_000).cast("int"))
+    fine = (
+        conformed.withColumn("day", day)
+        .groupBy(*CUBE_DIMENSIONS, "customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            F.sum(F.when(spent, F.col("amount"))).alias("amount"),
+            F.count_if(F.col("is_fraud") == 1).alias("frauds"),
+        )
+    )
+    used = [F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_DIMENSIONS]
+    cube = fine.cube(*CUBE_DIMENSIONS).agg(
+        F.concat_ws(",", *used).alias("grouped_by"),
+        F.sum("transactions").alias("transactions"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(TOTAL_TYPE).alias("completed_amount"),
+        F.sum("frauds").alias("frauds"),
+        F.count_distinct("customer_id").alias("customers"),
+    )
+    return cube.where("transactions > 0").select("grouped_by", *CUBE_DIMENSIONS, "transactions", "completed_amount", "frauds", "customers")

@@ -6,7 +6,7 @@ always gets the same draw, on any cluster and in any partitioning, and no state
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystream.schemas import HOUR_COLUMNS, STATUS_WEIGHTS
@@ -68,3 +68,18 @@ def stratified_sample(landed: DataFrame, seed: str = "sample") -> DataFrame:
             F.when(fraud, F.lit(1.0)).otherwise(F.lit(SAMPLE_SCALE / SAMPLE_KEEP)).alias("sample_weight"),
         )
     )
+
+
+def audit_sample(transactions: DataFrame, size: int = 1000, seed: str = "audit") -> DataFrame:
+    """``size`` transactions drawn without replacement, larger amounts with greater chance, and their place in the draw.
+
+    Each transaction waits an exponential time whose rate is its amount; the first to come are drawn. Spark keeps only
+    the first ``size`` of each task. Amounts of zero or less, and NULL, can't be drawn.
+    """
+    share = (hash_digits(seed, F.col("transaction_id"), 15).cast("double") + 0.5) / float(16**15)
+    scored = transactions.where(F.col("amount") > 0).select(
+        "transaction_id", "amount", (-F.log(share) / F.col("amount").cast("double")).alias("_score")
+    )
+    first = ["_score", "transaction_id"]
+    drawn = scored.orderBy(*first).limit(size)
+    return drawn.select(F.row_number().over(Window.orderBy(*first)).cast("bigint").alias("draw"), "transaction_id", "amount")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paystream.operators import history
+from paystream.operators import as_of, history
 from paystream.operators.silver import accepted_messages, typed_messages
 from paystream.plans import dimensions
+from paystream.schemas import HOUR_COLUMNS
 from paystream.plans.common import dimension, ensure_checkpoint_dir, landed, messages
 
 
@@ -28,3 +30,12 @@ def late_arriving_dimensions(spark: SparkSession, root: str) -> DataFrame:
     stored = dimensions.stored_tables(spark, root)
     loaded = {name: dimensions.loaded_table(spark, store, name) for name in stored}
     return history.late_dimension_rows(landed(spark, root), stored, loaded, dimensions.batch_tables(spark, root))
+
+
+def customer_at_transaction(spark: SparkSession, root: str) -> DataFrame:
+    """Landed transactions with the customer's segment, home and risk score as they stood at that moment."""
+    attributes = ["customer_segment", "city", "country", "risk_score"]
+    versions = customer_history(spark, root).select("customer_id", "version", "valid_from", *attributes)
+    events = landed(spark, root).select(*HOUR_COLUMNS, "record_id", "customer_id", as_of.event_instant().alias("instant"))
+    found = as_of.with_version_in_force(events, versions, "customer_id", "instant", "customer_")
+    return found.withColumnRenamed("customer_customer_segment", "customer_segment")

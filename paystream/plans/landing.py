@@ -32,6 +32,10 @@ def message_key_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return audits.message_key_mismatch(messages(spark, root))
 
 
+def offset_runs(spark: SparkSession, root: str) -> DataFrame:
+    return audits.offset_runs(messages(spark, root))
+
+
 def cross_hour_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return audits.cross_hour_duplicates(bronze.landed_snapshot(messages(spark, root)))
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paystream.operators import conform, silver
+from paystream.operators import conform, reports, sampling, silver
 from paystream.plans.common import messages, work_dir
 from paystream.sources import raw_store
 from paystream.streaming import landing
@@ -35,3 +36,16 @@ def status_versions(spark: SparkSession, root: str) -> DataFrame:
 def conform_transactions(spark: SparkSession, root: str) -> DataFrame:
     """The current version of each transaction with mended values and a report of what could not be mended."""
     return conform.conform(conform.latest_bodies(silver.accepted_messages(messages(spark, root))))
+
+
+def audit_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A thousand current transactions for an audit, larger amounts with greater chance."""
+    return sampling.audit_sample(silver_transactions(spark, root))
+
+
+def gold_transaction_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Write the reporting table of cleaned transactions with all its subtotals, and read it back."""
+    table = f"{work_dir(spark, 'gold')}/transaction_cube"
+    reports.transaction_cube(conform_transactions(spark, root)).write.partitionBy("grouped_by").parquet(table)
+    columns = ["grouped_by", *reports.CUBE_DIMENSIONS, "transactions", "completed_amount", "frauds", "customers"]
+    return spark.read.parquet(table).select(F.coalesce("grouped_by", F.lit("")).alias("grouped_by"), *columns[1:])

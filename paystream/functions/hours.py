@@ -36,9 +36,7 @@ def written_wall_clock(event_time: Column) -> Column:
 
 def written_instant(event_time: Column) -> Column:
     """The written date and time as an instant: moved to UTC by its offset, taken as UTC without one."""
-    written = written_wall_clock(event_time)
-    days = F.unix_date(written.cast("date")).cast("bigint")
-    clock = (days * 86_400 + F.hour(written) * 3600 + F.minute(written) * 60 + F.second(written)) * 1_000_000
+    clock = F.unix_micros(F.concat(written_wall_clock(event_time).cast("string"), F.lit("Z")).cast("timestamp"))
     fraction = F.rpad(F.regexp_extract(event_time, r"\.(\d+)", 1), 6, "0").cast("bigint")
     hour, minute = (F.regexp_extract(event_time, ISO_TIME, i).try_cast("int") for i in (8, 9))
     seconds = F.coalesce(hour * 3600 + minute * 60, F.lit(0)).cast("bigint")

@@ -22,7 +22,8 @@ def with_version_in_force(events: DataFrame, versions: DataFrame, key: str, inst
     ``versions`` has ``key``, ``version``, ``valid_from`` and further columns; the one with the greatest number among
     those that had begun counts, NULL in valid_from meaning always. Where none had begun, or an event lacks its key, the
     new columns are NULL. Events and versions are lined up in time; each stretch of time of a key is solved on its own,
-    and what held at its start comes from a summary with one row per stretch.
+    and what held at its start comes from a summary with one row per stretch. Both inputs are read more than once, so store
+    costly ones first.
     """
     values = [c for c in versions.columns if c not in (key, "valid_from")]
     state = F.struct("version", *[c for c in values if c != "version"])

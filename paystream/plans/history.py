@@ -34,8 +34,9 @@ def late_arriving_dimensions(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_at_transaction(spark: SparkSession, root: str) -> DataFrame:
     """Landed transactions with the customer's segment, home and risk score as they stood at that moment."""
+    ensure_checkpoint_dir(spark)
     attributes = ["customer_segment", "city", "country", "risk_score"]
-    versions = customer_history(spark, root).select("customer_id", "version", "valid_from", *attributes)
-    events = landed(spark, root).select(*HOUR_COLUMNS, "record_id", "customer_id", as_of.event_instant().alias("instant"))
+    versions = customer_history(spark, root).select("customer_id", "version", "valid_from", *attributes).checkpoint()
+    events = landed(spark, root).select(*HOUR_COLUMNS, "record_id", "customer_id", as_of.event_instant().alias("instant")).checkpoint()
     found = as_of.with_version_in_force(events, versions, "customer_id", "instant", "customer_")
     return found.withColumnRenamed("customer_customer_segment", "customer_segment")

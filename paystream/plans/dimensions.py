@@ -1,6 +1,6 @@
 """Dimension jobs: checks over the stored tables, the initial load and the incremental batch loader.
 
-A load writes its rows for all three tables and its report as one piece (see ``sources.pieces``), so it becomes
+A load writes its rows for all three tables and its report as one run (see ``sources.runs``), so it becomes
 visible whole or not at all, and a rerun over the same batches finds them applied and changes nothing.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paystream.operators import dimensions
 from paystream.plans.common import dimension, work_dir
 from paystream.schemas import DIMENSIONS
-from paystream.sources import dimension_tables, pieces
+from paystream.sources import dimension_tables, runs
 
 BATCH_TABLES = {"customers": "customer_batches", "accounts": "account_batches", "merchants": "merchant_batches"}
 
@@ -57,17 +57,17 @@ def number_new_customers(spark: SparkSession, root: str) -> DataFrame:
 def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
     """Append to a copy of the stored table the first batch row of each id it lacks, and return those rows."""
     target = work_dir(spark, "customers")
-    pieces.add(spark, target, 0, lambda: dimension(spark, root, "customers"))
+    runs.add(spark, target, 0, lambda: dimension(spark, root, "customers"))
     run = merge_new_customers(spark, dimension(spark, root, "customer_batches"), target)
-    return pieces.read(spark, target, run, run)
+    return runs.read(spark, target, run, run)
 
 
 def merge_new_customers(spark: SparkSession, batch: DataFrame, target: str) -> int:
     """Append the new batch customers to the table at ``target``, whose stored rows stay; returns the run's number."""
     key, columns, _ = DIMENSIONS["customers"]
-    run = pieces.next_run(spark, target)
-    stored = pieces.read(spark, target)
-    pieces.add(spark, target, run, lambda: dimensions.first_new_rows(stored, batch, key, columns))
+    run = runs.next_run(spark, target)
+    stored = runs.read(spark, target)
+    runs.add(spark, target, run, lambda: dimensions.first_new_rows(stored, batch, key, columns))
     return run
 
 
@@ -88,12 +88,12 @@ def commit_load(spark: SparkSession, target: str, rows: dict[str, DataFrame]) ->
     for name, part in rows.items():
         part = part.withColumn("table_name", F.lit(name))
         union = part if union is None else union.unionByName(part, allowMissingColumns=True)
-    pieces.add(spark, target, pieces.next_run(spark, target), lambda: union, partition_by=["table_name"])
+    runs.add(spark, target, runs.next_run(spark, target), lambda: union)
 
 
 def loaded_table(spark: SparkSession, target: str, name: str) -> DataFrame | None:
     """A table of the dimension store, with the batch that supplied each row; None before the first load."""
-    store = pieces.read(spark, target)
+    store = runs.read(spark, target)
     if store is None:
         return None
     return store.where(F.col("table_name") == name).select(*DIMENSIONS[name][1], "source_batch_id")
@@ -101,7 +101,7 @@ def loaded_table(spark: SparkSession, target: str, name: str) -> DataFrame | Non
 
 def load_report(spark: SparkSession, target: str) -> DataFrame:
     """One row per batch applied or rejected so far."""
-    store = pieces.read(spark, target)
+    store = runs.read(spark, target)
     if store is None or "outcome" not in store.columns:
         return spark.createDataFrame([], REPORT_SCHEMA)
     return store.where(F.col("table_name") == "report").select(*REPORT_COLUMNS)
@@ -143,7 +143,7 @@ def initial_dimension_load(spark: SparkSession, root: str) -> DataFrame:
 
 def start_store(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> None:
     """Fill an empty dimension store with tables as they are; a store that holds a load stays."""
-    if pieces.next_run(spark, target) == 0:
+    if runs.next_run(spark, target) == 0:
         commit_load(spark, target, {n: _without_batch(tables[n], n) for n in dimensions.TABLE_ORDER})
 
 
@@ -199,10 +199,12 @@ def load_declared(spark: SparkSession, sources: dict[str, DataFrame], database:
         held = dimension_tables.read_dimension(spark, table, [key])
         dimension_tables.write_dimension(judged.where(fit).select(*columns).join(held, key, "left_anti").select(*columns), table)
 
-        run, held = pieces.next_run(spark, aside), pieces.read(spark, aside)
-        unfit = judged.where(~fit)
-        new = unfit if held is None else unfit.join(held.select(key), key, "left_anti").select(*unfit.columns)
-        pieces.add(spark, aside, run, lambda: new)
+        run, held = runs.next_run(spark, aside), runs.read(spark, aside)
+        new = unfit = judged.where(~fit)
+        if held is not None:
+            held = held.select(F.col(key).alias("_held"))
+            new = unfit.join(held, unfit[key].eqNullSafe(held["_held"]), "left_anti")
+        runs.add(spark, aside, run, lambda: new)
         part = judged.select(F.lit(name).alias("table_name"), F.col(key).cast("bigint").alias("key_value"), fit.alias("loaded"), "unfit_columns")
         report = part if report is None else report.union(part)
     return report

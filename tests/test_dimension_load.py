@@ -7,7 +7,7 @@ from paystream.operators import dimensions
 from paystream.plans import dimensions as jobs
 from paystream.plans.streams import run_dimension_stream
 from paystream.schemas import DIMENSIONS
-from paystream.sources import pieces
+from paystream.sources import runs
 
 import brute_load
 
@@ -80,14 +80,14 @@ def test_cross_batch_reference_settles(spark):
 
 def _stop_each_write(monkeypatch, step):
     """Run ``step`` with a stop after every write, again and again, until it ends; returns the number of stops."""
-    write, stops = pieces._write, 0
+    write, stops = runs._write, 0
 
     def write_and_stop(*args):
         write(*args)
         raise InterruptedError("stopped for the test")
 
     with monkeypatch.context() as patch:
-        patch.setattr(pieces, "_write", write_and_stop)
+        patch.setattr(runs, "_write", write_and_stop)
         while True:
             try:
                 step()

@@ -5,7 +5,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from paystream.plans.dimensions import load_declared
-from paystream.sources import dimension_tables, pieces
+from paystream.sources import dimension_tables, runs
 
 
 def test_create_read_and_append(spark, sf0001):
@@ -46,4 +46,4 @@ def test_fit_rows_load_and_others_are_set_aside(spark, scratch_dir):
         assert {(r["table_name"], r["key_value"]): r["unfit_columns"] for r in report} == want
         assert all(r["loaded"] == (not r["unfit_columns"]) for r in report)
         assert [r[0] for r in spark.table("paystream_declared.accounts").select("account_id").collect()] == [10]
-        assert pieces.read(spark, f"{scratch_dir}/customers").count() == 2
+        assert runs.read(spark, f"{scratch_dir}/customers").count() == 2

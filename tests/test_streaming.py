@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paystream.functions import json_body
 from paystream.operators import audits, bronze, reports, silver
-from paystream.sources import pieces
+from paystream.sources import runs
 from paystream.sources.tables import read_messages
 from paystream.streaming import landing
 from paystream.streaming.topic import stream_table_files
@@ -126,13 +126,13 @@ def test_landing_stopped_after_each_write_ends_the_same(spark, sf0001, scratch_d
     json_body.prepare_session(spark)
     messages = read_messages(spark, sf0001).where(F.col("offset") < 60)
     messages.coalesce(1).write.parquet(f"{scratch_dir}/txn_messages.parquet")
-    out, write = f"{scratch_dir}/out", pieces._write
+    out, write = f"{scratch_dir}/out", runs._write
 
     def write_and_stop(*args):
         write(*args)
         raise RuntimeError("stopped for the test")
 
-    monkeypatch.setattr(pieces, "_write", write_and_stop)
+    monkeypatch.setattr(runs, "_write", write_and_stop)
     stops = 0
     while True:
         try:

@@ -3,7 +3,8 @@
 A seed is a fixed mask over neighbouring words that ignores some positions, so a hash over the others still matches
 when an ignored word was replaced. Every hit of a document's hash among the benchmark's is verified by lining up the
 benchmark item with the document around the hit and counting equal words. Alignments that differ by a few words are
-added up, as words were put in or left out between them.
+added up, as words were put in or left out between them. Phrases that several items share, such as the opening of their
+questions, prove nothing by themselves: a document must also hold what is an item's own.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from paystream.sources.tables import read_table
 SEEDS = ("11011011", "11101101", "10110111")
 #: Items with fewer words than this can't be told from chance and are not searched for.
 MIN_WORDS = 5
+#: So many neighbouring words that at least so many different items hold are a shared phrase.
+PHRASE, SHARING = 8, 3
+#: Share of its words that proves an item with fewer than MIN_WORDS words of its own.
+WHOLE = 0.9
 #: Share of an item's words that a document must hold in line.
 MIN_OVERLAP = 0.5
 #: An excerpt counts, however long its item, if this many of so many neighbouring words of the item stand in line.
@@ -36,7 +41,10 @@ _SLOTS = 20
 
 
 class Index(NamedTuple):
-    """Seed hashes of benchmark items in order, with item number and place; ``slots`` marks their leading bits."""
+    """Seed hashes of benchmark items in order, with item number and place; ``slots`` marks their leading bits.
+
+    ``own`` marks the words of each item that belong to no shared phrase.
+    """
 
     seeds: tuple[str, ...]
     hashes: np.ndarray
@@ -45,6 +53,7 @@ class Index(NamedTuple):
     slots: np.ndarray
     ids: list
     words: list[np.ndarray]
+    own: list[np.ndarray]
     chars: int
 
 
@@ -64,8 +73,14 @@ def hash_of(seed: str) -> int:
 
 
 def build_index(items: list[tuple], seeds: tuple[str, ...] = SEEDS) -> Index:
-    """Indexes (item_id, text) pairs. An item shorter than the masks is looked up by all of its words."""
-    words = [split_words([0], [text or ""]).hashes for _, text in items]
+    """Indexes (item_id, text) pairs; of items with equal words the one with the smallest item_id.
+
+    An item shorter than the masks is looked up by all of its words.
+    """
+    distinct: dict[bytes, tuple] = {}
+    for item in sorted(items, key=lambda item: (item[0] is None, item[0])):
+        distinct.setdefault(split_words([0], [item[1] or ""]).hashes.tobytes(), item)
+    items, words = list(distinct.values()), [np.frombuffer(w, np.uint64) for w in distinct]
     lengths = {len(w) for w in words if MIN_WORDS <= len(w) < max(map(len, seeds))}
     seeds = (*seeds, *("1" * n for n in sorted(lengths)))
     found = [(h, i, at) for i, w in enumerate(words) if len(w) >= MIN_WORDS for seed in seeds if "0" in seed or len(seed) == len(w) for at, h in enumerate(seeded(w, seed).tolist())]
@@ -73,7 +88,22 @@ def build_index(items: list[tuple], seeds: tuple[str, ...] = SEEDS) -> Index:
     order = np.argsort(hashes)
     slots = np.zeros(1 << _SLOTS, bool)
     slots[hashes >> np.uint64(64 - _SLOTS)] = True
-    return Index(seeds, hashes[order], item[order], place[order], slots, [i for i, _ in items], words, max((len(t or "") for _, t in items), default=0))
+    return Index(seeds, hashes[order], item[order], place[order], slots, [i for i, _ in items], words, own_words(words), max((len(t or "") for _, t in items), default=0))
+
+
+def own_words(items: list[np.ndarray]) -> list[np.ndarray]:
+    """For each item, which of its words stand in no phrase that SHARING items hold."""
+    phrases = [seeded(words, "1" * PHRASE) for words in items]
+    known, holders = np.unique(np.concatenate([np.unique(p) for p in phrases] or [np.zeros(0, np.uint64)]), return_counts=True)
+    shared = known[holders >= SHARING]
+    return [~np.convolve(np.isin(p, shared), np.ones(PHRASE, bool))[: len(w)] if len(p) else np.ones(len(w), bool) for p, w in zip(phrases, items)]
+
+
+def proven(same: np.ndarray, own: np.ndarray, min_overlap: float) -> bool:
+    """Whether the equal words make up enough of an item, and of what is its own."""
+    mine = int(own.sum())
+    enough = (same & own).sum() >= min_overlap * mine if mine >= MIN_WORDS else same.sum() >= WHOLE * len(same)
+    return bool((enough or own.all()) and same.sum() >= min_overlap * len(same))
 
 
 def dense(same: np.ndarray) -> np.ndarray:
@@ -100,23 +130,23 @@ def overlaps(words, index: Index, min_overlap: float) -> Iterator[tuple[int, int
             first, last = max(start, 0), min(start + len(own), len(words.hashes))
             same = np.zeros(len(own), bool)
             same[first - start : last - start] = (words.hashes[first:last] == own[first - start : last - start]) & (words.row[first:last] == row)
-            if same.sum() >= min_overlap * len(own):
+            if proven(same, index.own[item], min_overlap):
                 places = np.flatnonzero(same) + start
                 yield row, item, float(same.sum() / len(own)), int(places[0]), int(places[-1])
             if near and start - near[-1][0] > max(DENSE_WINDOW, len(own) // 4):
-                yield from _added_up(row, item, near, min_overlap)
+                yield from _added_up(row, item, near, index.own[item], min_overlap)
                 near = []
             near.append((start, dense(same)))
-        yield from _added_up(row, item, near, min_overlap)
+        yield from _added_up(row, item, near, index.own[item], min_overlap)
 
 
-def _added_up(row: int, item: int, near: list[tuple[int, np.ndarray]], min_overlap: float) -> Iterator[tuple[int, int, float, int, int]]:
+def _added_up(row: int, item: int, near: list[tuple[int, np.ndarray]], own: np.ndarray, min_overlap: float) -> Iterator[tuple[int, int, float, int, int]]:
     """The hit that neighbouring alignments (start, equal words) make together, if they hold enough of the item."""
     held = np.logical_or.reduce([same for _, same in near])
     places = np.unique(np.concatenate([np.flatnonzero(same) + start for start, same in near]))
     n = min(int(held.sum()), len(places))  # a phrase that the item repeats may stand in the document once
-    excerpt = n >= EXCERPT and np.convolve(held, np.ones(EXCERPT_WINDOW, np.int64)).max() >= EXCERPT
-    if n and (excerpt or n >= min_overlap * len(held)):
+    excerpt = n >= EXCERPT and np.convolve(held & own, np.ones(EXCERPT_WINDOW, np.int64)).max() >= EXCERPT
+    if n and (excerpt or n >= min_overlap * len(held) and proven(held, own, min_overlap)):
         yield row, item, n / len(held), int(places[0]), int(places[-1])
 
 
@@ -138,8 +168,10 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, min_o
 
     Returns doc_id, item_id, overlap (share of the item's words), and start and stop of the passage in the text, in
     characters, for the best place of each pair. Null and empty texts match nothing; rows without a doc_id or item_id
-    are searched like any other. Repeated rows give one pair. Without documents or items there are no rows; further
-    columns are ignored. The documents are read once for every block of BLOCK_WORDS benchmark words.
+    are searched like any other. Repeated rows give one pair, and items with equal words stand for one, the smallest
+    item_id. Items of fewer than MIN_WORDS words are not searched for: they would mark every text that happens to hold
+    them. Without documents or items there are no rows; further columns are ignored. The documents are read once for
+    every block of BLOCK_WORDS benchmark words; equal items and shared phrases are found within a block.
     """
     return _leaks(spark, docs.select(F.col("doc_id").cast("long"), "text"), benchmark, min_overlap, "doc_id")
 

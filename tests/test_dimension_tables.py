@@ -47,3 +47,13 @@ def test_fit_rows_load_and_others_are_set_aside(spark, scratch_dir):
         assert all(r["loaded"] == (not r["unfit_columns"]) for r in report)
         assert [r[0] for r in spark.table("paystream_declared.accounts").select("account_id").collect()] == [10]
         assert runs.read(spark, f"{scratch_dir}/customers").count() == 2
+
+
+def test_second_load_sets_a_row_without_key_aside_only_once(spark, scratch_dir):
+    columns = "merchant_id long, merchant_name string, merchant_category string, city string, country string"
+    merchants = spark.createDataFrame([(None, "Kiosk", "fuel", "c", "Poland")], columns)
+    dimension_tables.create_dimension_tables(spark, "paystream_no_key")
+    empty = {n: spark.table(f"paystream_no_key.{n}") for n in ("customers", "accounts")}
+    for _ in range(2):
+        load_declared(spark, empty | {"merchants": merchants}, "paystream_no_key", scratch_dir)
+        assert runs.read(spark, f"{scratch_dir}/merchants").count() == 1

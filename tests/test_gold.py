@@ -11,7 +11,7 @@ import pytest
 
 import brute
 from paystream.operators import as_of, reports, sampling
-from paystream.plans import common, history, silver
+from paystream.plans import history, silver
 from paystream.sources.tables import read_messages
 
 UTC = dt.timezone.utc

@@ -62,3 +62,18 @@ def rewrite(spark: SparkSession, root: str, target: str, merge: Callable[[DataFr
     Use it now and then for tables of many small runs; later runs go on in the copy.
     """
     _write(merge(read(spark, root)), target, next_run(spark, root) - 1)
+
+
+def carry(rows: DataFrame, root: str, run: int) -> None:
+    """Keep ``rows``, of which there must be one at least, as the state after ``run``, in place of the last but one."""
+    _write(rows.withColumn("after", F.lit(run).cast("long")), root, run % 2)
+
+
+def carried(spark: SparkSession, root: str, run: int) -> tuple[DataFrame | None, int]:
+    """The newest state from before ``run`` and the run that left it; None and -1 if there is none.
+
+    The state that a stopped run had started from is still there when the run is repeated.
+    """
+    states = read(spark, root)
+    after = None if states is None else states.where(F.col("after") < run).agg(F.max("after")).first()[0]
+    return (None, -1) if after is None else (states.where(F.col("after") == after).drop("after"), after)

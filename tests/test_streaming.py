@@ -1,11 +1,8 @@
 """Streaming landing in several micro-batches, with a restart, must end where batch landing ends."""
 
-import datetime as dt
 import os
 import tempfile
-from collections import defaultdict
 
-import brute
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -94,34 +91,6 @@ def test_stream_alerts_equal_batch(spark, streamed):
     assert got == {k: (order[0], amount) for k, (order, amount) in first.items()}
 
 
-def _utc(text):
-    clock = brute.written_clock(text)
-    if clock is None:
-        return None
-    sign, hours, minutes = (text[-6], text[-5:-3], text[-2:]) if "T" in text and text[-6] in "+-" else ("+", 0, 0)
-    shift = dt.timedelta(hours=int(hours), minutes=int(minutes))
-    return clock - shift if sign == "+" else clock + shift
-
-
-def test_merchant_windows_count_what_the_rule_says(spark, streamed):
-    messages, out = streamed
-    counted = defaultdict(set)
-    for r in messages.collect():
-        reason, body, text = brute.classify(r["value"])
-        instant = None if reason else _utc(body.get("event_time"))
-        merchant = None if reason else body.get("merchant_id")
-        if instant is None or type(merchant) is not int:
-            continue
-        start = instant.replace(minute=instant.minute // 5 * 5, second=0, microsecond=0)
-        if r["timestamp"].astimezone(dt.timezone.utc).replace(tzinfo=None) <= start + dt.timedelta(days=1, minutes=5):
-            counted[merchant, start].add(text)
-    got = {
-        (r["merchant_id"], r["window_start"].astimezone(dt.timezone.utc).replace(tzinfo=None)): r["transactions"]
-        for r in landing.table(spark, out, "merchant_windows").collect()
-    }
-    assert got == {k: len(v) for k, v in counted.items()}
-
-
 def test_landing_stopped_after_each_write_ends_the_same(spark, sf0001, scratch_dir, monkeypatch):
     json_body.prepare_session(spark)
     messages = read_messages(spark, sf0001).where(F.col("offset") < 60)

@@ -23,8 +23,9 @@ from paystream.sources.tables import read_table
 
 PREFIXES = (3, 4, 5, 6)
 WEIGHT_BITS = 18
-#: Words in one chain; longer texts are several chains.
-CHAIN = 64
+#: Words of a chain that are worked through side by side with those of other links, and the change in what one link
+#: tells the next that no longer matters.
+LINK, SETTLED = 64, 1e-4
 PER_LABEL = 2_000
 TOXIC_FROM = 0.3
 #: How often as usual in clean documents a feature must occur in toxic ones before it tells anything.
@@ -74,38 +75,66 @@ class Field(NamedTuple):
     score: np.ndarray
 
 
-def chained(row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The chain each word belongs to and its place there; a chain holds words of one document only."""
+class Links(NamedTuple):
+    """Documents' chains of words cut into links: each word's link and place there, and which links go on from the last."""
+
+    link: np.ndarray
+    place: np.ndarray
+    goes_on: np.ndarray
+
+
+def linked(row: np.ndarray) -> Links:
+    """Cuts the words of each document, one chain, into links."""
     first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
-    size = np.diff(np.append(first, len(row)))
-    place = np.arange(len(row)) - np.repeat(first, size)
-    chain = np.cumsum(place % CHAIN == 0) - 1
-    return chain, place % CHAIN
+    place = np.arange(len(row)) - np.repeat(first, np.diff(np.append(first, len(row))))
+    starts = place % LINK == 0
+    return Links(np.cumsum(starts) - 1, place % LINK, place[starts] > 0)
 
 
-def marginals(emission: np.ndarray, chain: np.ndarray, place: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of the toxic state for each word, and of each of the four state changes for each chain place.
+def marginals(emission: np.ndarray, links: Links, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of the toxic state for each word, and how often each of the four state changes is to be expected.
 
-    ``change`` holds log-weights of the changes clean-clean, clean-toxic, toxic-clean and toxic-toxic.
+    ``change`` holds log-weights of the changes clean-clean, clean-toxic, toxic-clean and toxic-toxic. Links are worked
+    through again with what their neighbours tell them until that has settled, so where a chain is cut doesn't matter.
     """
-    n = int(chain[-1]) + 1
-    table, there = np.zeros((CHAIN, n), np.float32), np.zeros((CHAIN, n), bool)
-    table[place, chain], there[place, chain] = emission, True
+    link, place, goes_on = links
+    n = len(goes_on)
+    table, there = np.zeros((LINK, n), np.float32), np.zeros((LINK, n), bool)
+    table[place, link], there[place, link] = emission, True
     cc, ct, tc, tt = change.astype(np.float32)
+    follows = np.append(goes_on[1:], False)
+
     # with two states it is enough to carry the log-odds of toxic over clean
-    ahead, behind = np.empty_like(table), np.zeros_like(table)
-    ahead[0] = table[0]
-    for i in range(1, CHAIN):
-        ahead[i] = table[i] + np.logaddexp(ct, tt + ahead[i - 1]) - np.logaddexp(cc, tc + ahead[i - 1])
-    for i in range(CHAIN - 2, -1, -1):
-        nxt = table[i + 1] + behind[i + 1]
-        behind[i] = np.where(there[i + 1], np.logaddexp(tc, tt + nxt) - np.logaddexp(cc, ct + nxt), 0)
+    def onward(odds):
+        return np.logaddexp(ct, tt + odds) - np.logaddexp(cc, tc + odds)
+
+    def backward(odds):
+        return np.logaddexp(tc, tt + odds) - np.logaddexp(cc, ct + odds)
+
+    ahead, told, open_links = np.empty_like(table), np.zeros(n, np.float32), np.arange(n)
+    while len(open_links):
+        part = table[:, open_links]
+        part[0] += told[open_links]
+        for i in range(1, LINK):
+            part[i] += onward(part[i - 1])
+        ahead[:, open_links] = part
+        news = np.where(goes_on, onward(np.roll(ahead[-1], 1)), 0)
+        open_links, told = np.flatnonzero(np.abs(news - told) > SETTLED), news
+    behind, heard, open_links = np.empty_like(table), np.zeros(n, np.float32), np.arange(n)
+    while len(open_links):
+        own, held, part = table[:, open_links], there[:, open_links], np.empty((LINK, len(open_links)), np.float32)
+        part[-1] = heard[open_links]
+        for i in range(LINK - 2, -1, -1):
+            part[i] = np.where(held[i + 1], backward(own[i + 1] + part[i + 1]), 0)
+        behind[:, open_links] = part
+        news = np.where(follows, backward(np.roll(table[0] + behind[0], -1)), 0)
+        open_links, heard = np.flatnonzero(np.abs(news - heard) > SETTLED), news
     toxic = sigmoid(ahead + behind)
-    nxt = table[1:] + behind[1:]
-    joint = np.stack([cc + 0 * nxt, ct + nxt, tc + ahead[:-1], tt + ahead[:-1] + nxt])
+    before, nxt = np.vstack([np.roll(ahead[-1], 1), ahead[:-1]]), table + behind
+    joint = np.stack([cc + 0 * nxt, ct + nxt, tc + before, tt + before + nxt])
     joint = np.exp(joint - joint.max(axis=0))
-    joint = np.where(there[1:], joint / joint.sum(axis=0), 0)
-    return toxic[place, chain], joint.reshape(4, -1).sum(axis=1)
+    joint = np.where(np.vstack([goes_on, there[1:]]), joint / joint.sum(axis=0), 0)
+    return toxic[place, link], joint.reshape(4, -1).sum(axis=1)
 
 
 def summary(toxic: np.ndarray, row: np.ndarray, n: int) -> np.ndarray:
@@ -135,19 +164,19 @@ def fit(texts: list[str], labels: np.ndarray, stands_for: np.ndarray, steps: int
     telltale = telltales(found, row, labels > 0)
     marked = np.any([telltale[numbers] for numbers in found], axis=0)
     state = (marked & (labels[row] > 0)).astype(np.float32)
-    chain, place = chained(row)
-    follows = np.flatnonzero(place > 0)
+    links = linked(row)
+    follows = 1 + np.flatnonzero(row[1:] == row[:-1])
     kinds = (2 * state[follows - 1] + state[follows]).astype(int)
     seen = np.bincount(kinds, minlength=4).astype(float)
 
     def gradients(weights):
         words, change = weights
-        toxic, changes = marginals(emissions(words, found), chain, place, change)
+        toxic, changes = marginals(emissions(words, found), links, change)
         error = sum(np.bincount(numbers, toxic - state, minlength=len(words)) for numbers in found)
         return [error + 0.01 * words, changes - seen]
 
     weights = adam([np.full(1 << WEIGHT_BITS, -0.5), np.log((seen + 1) / (seen + 1).reshape(2, 2).sum(axis=1).repeat(2))], gradients, steps, 0.25)
-    toxic, _ = marginals(emissions(weights[0], found), chain, place, weights[1])
+    toxic, _ = marginals(emissions(weights[0], found), links, weights[1])
     known = evidence(summary(toxic, row, len(texts)))
 
     def slope(weights):
@@ -190,7 +219,7 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, lear
                 words = split_words(list(range(len(rows))), texts, PREFIXES)
                 if not len(words.row):
                     continue
-                toxic, _ = marginals(emissions(field.words, features(words)), *chained(words.row), field.change)
+                toxic, _ = marginals(emissions(field.words, features(words)), linked(words.row), field.change)
                 own = summary(toxic, words.row, len(rows))
                 np.maximum.at(about[:, 0], rows, own[:, 0])
                 np.add.at(about[:, 1], rows, own[:, 1])

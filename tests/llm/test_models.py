@@ -58,6 +58,30 @@ def test_toxic_spans_name_the_offending_words(spark):
     assert any(dict(toxic)[130][span.start : span.stop].find("vexling") >= 0 for span in found[130].spans)
 
 
+def test_toxicity_of_words_in_long_chains():
+    # random made-up weights; neighbours count much, so that the cuts of a chain would show
+    rng = np.random.default_rng(3)
+    row, change = np.repeat([0, 1, 3, 4], [1, 700, 64, 130]), np.array([0.0, -6.0, -5.0, 0.5])
+    emission = rng.normal(0, 1, len(row)).astype(np.float32)
+    found, changes = toxicity.marginals(emission, toxicity.linked(row), change)
+    weights, total = np.exp(change).reshape(2, 2), np.zeros((2, 2))
+    for doc in np.unique(row):
+        own = np.exp(np.stack([0 * emission[row == doc], emission[row == doc]], axis=1).astype(float))
+        ahead, behind = [own[0] / own[0].sum()], [np.ones(2)]
+        for word in own[1:]:
+            ahead.append(ahead[-1] @ weights * word)
+            ahead[-1] /= ahead[-1].sum()
+        for word in own[:0:-1]:
+            behind.append(weights @ (word * behind[-1]))
+            behind[-1] /= behind[-1].sum()
+        both = np.array(ahead) * np.array(behind[::-1])
+        assert np.allclose(found[row == doc], both[:, 1] / both.sum(axis=1), atol=1e-3)
+        for before, word, after in zip(ahead, own[1:], behind[-2::-1]):
+            joint = before[:, None] * weights * word * after
+            total += joint / joint.sum()
+    assert np.allclose(changes, total.ravel(), rtol=1e-2, atol=0.05)
+
+
 def test_language_of_held_out_documents(spark, folder):
     found = language_id.document_languages(spark, folder)
     rows = found.where("held_out").join(read_table(spark, folder, "documents"), "doc_id").select("lang", "lang_pred").toPandas()

@@ -57,6 +57,8 @@ GAP = 0.25
 #: A longer stretch of a notice without any equal run is other text and isn't aligned.
 STRETCH = 32
 MIN_COVERAGE = 0.9
+#: So many letters and digits of a licence in order are part of it, whatever else is missing.
+PART = 1_000
 _SLOTS = 20
 
 
@@ -216,7 +218,7 @@ def find_notices(text: str, templates: Templates, min_coverage: float) -> Iterat
         own, hit = templates.chars[number], notice == number
         for chain in chains(pieces(templates.place[entry[hit]], where[hit]), GAP * len(own), CANDIDATE_SHARE * len(own)):
             same, first, last = align(own, chars, chain)
-            if same >= min_coverage * len(own):
+            if same >= min(min_coverage * len(own), PART):
                 yield same, same / len(own), templates.names[number], int(places[first]), int(places[last]) + 1
 
 
@@ -233,7 +235,8 @@ def scan_licenses(spark: SparkSession, docs: DataFrame, notices: dict[str, list[
     """Rows (doc_id, license, coverage, start, stop) for the licence notices in ``docs`` (doc_id, text).
 
     ``coverage`` is the share of the notice's letters and digits found in order, start and stop the place in characters.
-    A notice that occurs several times gives a row each time. Null and empty texts, and an empty table, give no rows; a
+    Notices are reported from ``min_coverage`` on, long ones also in part, from PART letters and digits. A notice that occurs
+    several times gives a row each time. Null and empty texts, and an empty table, give no rows; a
     null doc_id is kept; repeated rows repeat in the result; further columns are ignored. ``notices`` maps licences to
     the texts to look for, by default ``known_notices()``.
     """

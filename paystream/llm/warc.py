@@ -23,10 +23,10 @@ SEPARATOR = b"\r\n\r\n"
 
 
 def archive_pages(pages: DataFrame, date: str, records_per_file: int = 1_000) -> DataFrame:
-    """Web pages (page_id, url, html) as WARC response records: file, offset, record_id and the record's text.
+    """Web pages (page_id, url, html) as WARC response records: file, record_id and the record's text.
 
-    Pages are dealt out to files of about ``records_per_file`` records by a hash, and ordered by page_id, url and html
-    within. A null url or html counts as empty.
+    Pages are dealt out to files of about ``records_per_file`` records by a hash. Files hold them in the order of their
+    record_id and hash. A null url or html counts as empty.
     """
     files = F.lit(max(1, -(-pages.count() // records_per_file)))
     html, url = F.coalesce("html", F.lit("")), F.coalesce("url", F.lit(""))
@@ -41,14 +41,15 @@ def archive_pages(pages: DataFrame, date: str, records_per_file: int = 1_000) ->
         html,
         F.lit("\r\n\r\n"),
     )
-    rows = pages.select(F.concat(F.lit("pages-"), F.pmod(F.xxhash64("page_id", "url"), files)).alias("file"), F.col("page_id").alias("record_id"), record.alias("record"))
-    before = Window.partitionBy("file").orderBy("record_id", "record").rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumn("offset", F.coalesce(F.sum(F.octet_length("record").cast("long")).over(before), F.lit(0).cast("long")))
+    return pages.select(F.concat(F.lit("pages-"), F.pmod(F.xxhash64("page_id", "url"), files)).alias("file"), F.col("page_id").alias("record_id"), record.alias("record"))
 
 
 def record_digests(records: DataFrame) -> DataFrame:
-    """Leaves for the audit from records held in a table."""
-    return records.select("file", "offset", F.octet_length("record").cast("long").alias("length"), F.col("record_id").cast("string"), F.sha2(F.col("record").cast("binary"), 256).alias("sha256"))
+    """Leaves for the audit from records held in a table, with the offsets at which their files hold them."""
+    leaves = records.select("file", F.octet_length("record").cast("long").alias("length"), "record_id", F.sha2(F.col("record").cast("binary"), 256).alias("sha256"))
+    before = Window.partitionBy("file").orderBy("record_id", "sha256").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("length").over(before), F.lit(0).cast("long"))
+    return leaves.select("file", offset.alias("offset"), "length", F.col("record_id").cast("string"), "sha256")
 
 
 def split_records(data: bytes) -> Iterator[tuple[int, int, str | None, str]]:
@@ -110,11 +111,12 @@ def _grow(spark: SparkSession, leaves: DataFrame, store: str) -> list[DataFrame]
 def audit(spark: SparkSession, first: DataFrame, second: DataFrame) -> DataFrame:
     """Records in which two replicas differ: file, offset, length, record_id and what happened in the second replica.
 
-    Both tables have file, offset, length, record_id and sha256. ``finding`` is ``changed`` for other bytes at an
-    offset, ``missing`` for a record that only the first replica has there, and ``added`` for one that only the second
-    has; a record of another length moves all that follow it. Rows without a file or offset can't be placed and are
-    ignored. Repeated rows count as separate records at one place, so a replica with a repeated row differs from one
-    without. Equal or empty replicas give no rows; further columns are ignored.
+    Both tables have file, offset, length, record_id and sha256. ``finding`` is ``changed`` for a record with other
+    bytes, ``missing`` for one that only the first replica has, and ``added`` for one that only the second has; then
+    offset and length are the second's, otherwise the first's. A lost, longer or shorter record moves all that follow it
+    in its file: their branches differ, but they are found again by record_id and hash and not reported. Rows without a
+    file or offset can't be placed and are ignored. Repeated rows count as separate records. Equal or empty replicas give
+    no rows; further columns are ignored.
     """
     store = work_dir(spark, "fixity")
     trees = [_grow(spark, rows.where("file is not null and offset is not null"), f"{store}/{side}") for side, rows in (("first", first), ("second", second))]
@@ -126,22 +128,29 @@ def audit(spark: SparkSession, first: DataFrame, second: DataFrame) -> DataFrame
         a, b = (side.select("file", "start", F.col("sha256").alias(name)) for side, name in zip(sides, "ab"))
         a.join(b, ["file", "start"], "full").where(~F.col("a").eqNullSafe(F.col("b"))).select("file", "start").write.parquet(f"{store}/differ-{height}")
         branches = spark.read.parquet(f"{store}/differ-{height}")
-    facts = F.array_sort(F.collect_list(F.struct("sha256", "length", "record_id")))
-    a, b = (_below(tree[0], branches, RANGES[0]).groupBy("file", "start").agg(facts.alias(name)) for tree, name in zip(trees, "ab"))
-    known = F.coalesce("a", "b")[0]
-    return (
-        a.join(b, ["file", "start"], "full")
-        .where(~F.col("a.sha256").eqNullSafe(F.col("b.sha256")))
-        .select(
-            "file",
-            F.col("start").alias("offset"),
-            known["length"].alias("length"),
-            known["record_id"].alias("record_id"),
-            F.when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "added").otherwise("changed").alias("finding"),
-        )
+    first_side, second_side = (_below(tree[0], branches, RANGES[0]).withColumn("second", F.lit(side)) for side, tree in enumerate(trees))
+    own = _paired(first_side.union(second_side), ["file", "record_id", "sha256"]).where("a is null or b is null")
+    alone = own.select("file", "record_id", F.coalesce("a", "b").alias("facts"), F.col("a").isNull().cast("int").alias("second"))
+    pairs = _paired(alone.select("file", "record_id", "facts.*", "second"), ["file", "record_id"])
+    known = F.coalesce("a", "b")
+    return pairs.select(
+        "file",
+        known["start"].alias("offset"),
+        known["length"].alias("length"),
+        "record_id",
+        F.when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "added").otherwise("changed").alias("finding"),
     )
 
 
+def _paired(records: DataFrame, keys: list[str]) -> DataFrame:
+    """Records of both replicas with equal keys, paired in the order of their places: ``a`` of the first, ``b`` of the
+    second replica, NULL where it has fewer."""
+    place = F.row_number().over(Window.partitionBy(*keys, "second").orderBy("start"))
+    facts = F.struct("start", "length")
+    sides = [F.max(F.when(F.col("second") == side, facts)).alias(name) for side, name in enumerate("ab")]
+    return records.withColumn("place", place).groupBy(*keys, "place").agg(*sides)
+
+
 def _below(nodes: DataFrame, branches: DataFrame, width: int) -> DataFrame:
     """The nodes under the branches that differ."""
     parent = F.col("start") - F.pmod(F.col("start"), F.lit(width))

@@ -40,6 +40,8 @@ def test_whole_licenses_at_every_offset(spark):
     cases.append(("MIT", whole["MIT"].replace("The above", "This sentence was added by the people who keep the project. The above"), 1.0))
     cases.append(("BSD-3-Clause", whole["BSD-3-Clause"].replace("copyright holder nor", "University nor"), 0.98))
     cases.append(("MIT MIT", whole["MIT"] + "\n\n" + whole["MIT"], 1.0))
+    for name in ("GPL-3.0", "GPL-2.0"):
+        cases.append((name, "notes " + whole[name][: len(whole[name]) * 6 // 10], 0.58))
     docs = spark.createDataFrame([(i, text) for i, (_, text, _) in enumerate(cases)], "doc_id long, text string")
     found = {}
     for row in licenses.scan_licenses(spark, docs).collect():
@@ -56,13 +58,20 @@ def test_audit_finds_damaged_records(spark, scratch_dir):
     damaged = warc.record_digests(records.where("record_id is null or record_id <> 7").withColumn("record", F.when(F.col("record_id") == 33, F.translate("record", "p", "q")).otherwise(F.col("record"))))
     found = {(row.record_id, row.finding) for row in warc.audit(spark, sound, damaged).collect()}
     assert found == {("33", "changed"), ("7", "missing")}
+    # one file: a lost and a longer record move all that follow, and a repeated one appears
+    records = warc.archive_pages(pages, "2025-01-01T00:00:00Z", records_per_file=10_000)
+    longer = F.when(F.col("record_id") == 9, F.concat("record", F.lit("more"))).otherwise(F.col("record"))
+    moved = records.where("record_id is null or record_id <> 3").withColumn("record", longer)
+    moved = moved.union(records.where("record_id = 200"))
+    rows = warc.audit(spark, warc.record_digests(records), warc.record_digests(moved)).collect()
+    assert {(row.record_id, row.finding) for row in rows} == {("3", "missing"), ("9", "changed"), ("200", "added")} and len(rows) == 3
     assert warc.audit(spark, sound, sound).count() == 0
     assert warc.audit(spark, sound.where("false"), sound.where("false")).count() == 0
 
 
 def test_archive_files_hold_the_records(spark, scratch_dir):
     pages = spark.createDataFrame([(i, "u", "<p>é\r\n\r\n</p>" * i) for i in range(20)], "page_id long, url string, html string")
-    records = warc.archive_pages(pages, "2025-01-01T00:00:00Z").orderBy("offset").collect()
+    records = warc.archive_pages(pages, "2025-01-01T00:00:00Z").orderBy("record_id").collect()
     with open(os.path.join(scratch_dir, "pages-0"), "wb") as archive:
         archive.write("".join(row.record for row in records).encode() + b"torn off")
     found = warc.read_digests(spark, scratch_dir).orderBy("offset").collect()

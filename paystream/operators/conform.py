@@ -64,6 +64,11 @@ def _number(text: Column, spark_type: str) -> Column:
     return F.when(trimmed.rlike(plain), trimmed).try_cast(spark_type)
 
 
+def mended_number(body: Column, name: str, kind: str) -> Column:
+    """A number field of a parsed body, also when it was sent as text."""
+    return F.coalesce(json_body.typed_field(body, name, kind), _number(json_body.string_field(body, name), kind)).cast(kind)
+
+
 def latest_bodies(accepted: DataFrame) -> DataFrame:
     """The text of the latest delivered version per transaction id."""
     named = accepted.withColumn("transaction_id", json_body.string_field(json_body.parse_fields(F.col("raw_json")), "transaction_id"))

@@ -37,6 +37,12 @@ def next_run(spark: SparkSession, root: str) -> int:
     return max(_stored_runs(spark, root), default=-1) + 1
 
 
+def read_numbered(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame | None:
+    """All rows with the number of their run in ``stored_run``; None for a new table."""
+    table = _table(spark, root, schema)
+    return None if table is None else table.withColumnRenamed("run", "stored_run")
+
+
 def read(spark: SparkSession, root: str, first: int = 0, last: int | None = None, schema: StructType | None = None) -> DataFrame | None:
     """Rows of runs ``first`` to ``last`` (default: all); None for a new table."""
     table = _table(spark, root, schema)
@@ -46,7 +52,10 @@ def read(spark: SparkSession, root: str, first: int = 0, last: int | None = None
 
 
 def _write(rows: DataFrame, root: str, run: int) -> None:
-    numbered = rows.withColumn("run", F.lit(run).cast("long"))
+    _write_numbered(rows.withColumn("run", F.lit(run).cast("long")), root)
+
+
+def _write_numbered(numbered: DataFrame, root: str) -> None:
     numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(root)
 
 
@@ -77,3 +86,27 @@ def carried(spark: SparkSession, root: str, run: int) -> tuple[DataFrame | None,
     states = read(spark, root)
     after = None if states is None else states.where(F.col("after") < run).agg(F.max("after")).first()[0]
     return (None, -1) if after is None else (states.where(F.col("after") == after).drop("after"), after)
+
+
+def exchange(spark: SparkSession, root: str, rows: DataFrame, then: Callable[[DataFrame], None] | None = None) -> None:
+    """Put ``rows`` in the place of all stored rows of the runs that they name in ``stored_run``, then call ``then`` with them.
+
+    They are first written whole to a table beside the stored one, so a stop at any point loses nothing:
+    ``finish_exchange`` completes what was begun. Nothing else may write to those runs meanwhile.
+    """
+    _write(rows, f"{root}-exchange", 0)
+    finish_exchange(spark, root, then)
+
+
+def finish_exchange(spark: SparkSession, root: str, then: Callable[[DataFrame], None] | None = None) -> None:
+    """Complete an exchange that a stop left half done; without one, nothing happens."""
+    aside = f"{root}-exchange"
+    waiting = read(spark, aside)
+    waiting = None if waiting is None else waiting.where("stored_run is not null")
+    if waiting is None or waiting.isEmpty():
+        return
+    columns = [c for c in _table(spark, root).columns if c != "run"]
+    _write_numbered(waiting.select(*columns, F.col("stored_run").alias("run")), root)
+    if then is not None:
+        then(waiting)
+    _write(spark.range(1).select(F.lit(None).cast("long").alias("stored_run")), aside, 0)

@@ -28,13 +28,14 @@ def run_batches(
     checkpoint: str,
     available_now: bool = True,
     name: str | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Run ``handle`` on every micro-batch, with progress kept in ``checkpoint`` so a restart resumes after the
-    last committed batch. With ``available_now`` the query processes what is there and stops."""
+    last committed batch. With ``available_now`` the query processes what is there and stops; otherwise it looks for more ``every`` so often (default: 30 seconds)."""
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every or "30 seconds")
     query = writer.start()
     if available_now:
         query.awaitTermination()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paystream.operators import dimensions
 from paystream.plans import dimensions as jobs
-from paystream.plans.streams import run_dimension_stream
+from paystream.plans.streams import follow_dimension_batches, run_dimension_stream
 from paystream.schemas import DIMENSIONS
 from paystream.sources import runs
 
@@ -124,3 +124,31 @@ def test_batches_streamed_in_parts_load_as_one(spark, sf0001, scratch_dir):
     clean = dimensions.apply_batches(stored, batches)
     by_batch = lambda rows: sorted(rows, key=lambda r: r["batch_id"])
     assert by_batch(_rows(jobs.load_report(spark, f"{out}/store"))) == by_batch(_rows(clean.report))
+
+
+def test_followed_batches_load_as_they_arrive(spark, sf0001, scratch_dir):
+    stored, batches = jobs.stored_tables(spark, sf0001), jobs.batch_tables(spark, sf0001)
+    middle = batches["customers"].selectExpr("cast(percentile(batch_id, 0.5) as bigint)").first()[0]
+    inbox, out = f"{scratch_dir}/inbox", f"{scratch_dir}/out"
+    jobs.start_store(spark, stored, f"{out}/store")
+
+    def deliver(number, part):
+        for n, table in batches.items():
+            table.where(part).coalesce(1).write.parquet(f"{inbox}/{BATCHES[n]}-{number}.parquet")
+
+    deliver(0, f"batch_id <= {middle}")
+    query = follow_dimension_batches(spark, inbox, out, every="1 second")
+    try:
+        query.processAllAvailable()
+        # The last batch may still miss rows, so it waits.
+        first = {r["batch_id"] for r in _rows(jobs.load_report(spark, f"{out}/store"))}
+        shown = [table.where(f"batch_id <= {middle}").agg({"batch_id": "max"}).first()[0] for table in batches.values()]
+        assert first and max(first) < min(shown)
+        deliver(1, f"batch_id > {middle}")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    run_dimension_stream(spark, inbox, out)
+    by_batch = lambda rows: sorted(rows, key=lambda r: r["batch_id"])
+    clean = dimensions.apply_batches(stored, batches)
+    assert by_batch(_rows(jobs.load_report(spark, f"{out}/store"))) == by_batch(_rows(clean.report))

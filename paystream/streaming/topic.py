@@ -9,6 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paystream.schemas import MESSAGE_SCHEMA
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+MEMORY_STORE = "HDFSBackedStateStoreProvider"
+DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_table_files(
     spark: SparkSession, folder: str, name: str, schema=MESSAGE_SCHEMA, max_files_per_trigger: int | None = None
@@ -22,6 +26,12 @@ def stream_table_files(
     return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let new streaming queries of the session keep their state on disk, unless the session names a way of its own."""
+    if spark.conf.get(STATE_STORE_CONF, MEMORY_STORE).endswith(MEMORY_STORE):
+        spark.conf.set(STATE_STORE_CONF, DISK_STORE)
+
+
 def run_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

@@ -128,7 +128,12 @@ def test_batches_streamed_in_parts_load_as_one(spark, sf0001, scratch_dir):
 
 def test_followed_batches_load_as_they_arrive(spark, sf0001, scratch_dir):
     stored, batches = jobs.stored_tables(spark, sf0001), jobs.batch_tables(spark, sf0001)
-    middle = batches["customers"].selectExpr("cast(percentile(batch_id, 0.5) as bigint)").first()[0]
+    # Made up: the batches come again under new numbers, and every batch brings the same merchant.
+    batches = {n: t.unionByName(t.withColumn("batch_id", F.col("batch_id") + 1000)) for n, t in batches.items()}
+    first_rows = batches["customers"].where("batch_row = 1").select("batch_id", "batch_row", "batch_time").distinct()
+    batches["merchants"] = first_rows.crossJoin(batches["merchants"].drop(*first_rows.columns).limit(1)).select(*batches["merchants"].columns)
+    ids = sorted({r["batch_id"] for r in first_rows.collect()})
+    middle = ids[len(ids) // 2]
     inbox, out = f"{scratch_dir}/inbox", f"{scratch_dir}/out"
     jobs.start_store(spark, stored, f"{out}/store")
 
@@ -142,8 +147,8 @@ def test_followed_batches_load_as_they_arrive(spark, sf0001, scratch_dir):
         query.processAllAvailable()
         # The last batch may still miss rows, so it waits.
         first = {r["batch_id"] for r in _rows(jobs.load_report(spark, f"{out}/store"))}
-        shown = [table.where(f"batch_id <= {middle}").agg({"batch_id": "max"}).first()[0] for table in batches.values()]
-        assert first and max(first) < min(shown)
+        arrived = [{r["batch_id"] for r in table.collect() if r["batch_id"] <= middle} for table in batches.values()]
+        assert first == {b for b in set().union(*arrived) if b < min(map(max, arrived))} and first
         deliver(1, f"batch_id > {middle}")
         query.processAllAvailable()
     finally:

@@ -242,6 +242,33 @@ def draw_parent(batch: DataFrame, customers: DataFrame, seed: str = "parent") ->
     return drawn.join(ranked, "_k").select(*BATCH_KEY, F.col("customer_id").cast("bigint").alias("customer_id"))
 
 
+def draw_parent_within(batch: DataFrame, customers: DataFrame, accounts: DataFrame, limit: int, seed: str = "place") -> DataFrame:
+    """For batch accounts without an owner, a customer drawn so that nobody ends up with more than ``limit`` accounts.
+
+    Every customer offers a place for each account that they lack to the limit, counting stored accounts and those of the
+    batch that name them. Accounts and places are each put in an order drawn by hash and matched by their rank, so draws
+    repeat on any cluster. Accounts beyond the last place get NULL.
+    """
+    rows = batch.dropDuplicates(BATCH_KEY)
+    owned = accounts.select("customer_id").unionByName(rows.select("customer_id")).groupBy("customer_id").agg(F.count(F.lit(1)).alias("_owned"))
+    free = F.lit(limit) - F.coalesce("_owned", F.lit(0))
+    places = (
+        customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+        .join(owned, "customer_id", "left")
+        .where(free > 0)
+        .select("customer_id", F.explode(F.sequence(F.lit(1).cast("bigint"), free)).alias("_nth"))
+    )
+
+    def drawn(df: DataFrame, key: list[str]) -> DataFrame:
+        # The leading 16 bits of the draw cut the order into buckets of about even size.
+        ordered = df.withColumn("_draw", F.xxhash64(F.lit(seed), *key))
+        return in_sequence(ordered, [], F.shiftright("_draw", 48), ["_draw", *key])
+
+    homeless = drawn(rows.where(F.col("customer_id").isNull()).select(*BATCH_KEY), BATCH_KEY)
+    offered = drawn(places, ["customer_id", "_nth"]).select("place", F.col("customer_id").cast("bigint").alias("customer_id"))
+    return homeless.join(offered, "place", "left").select(*BATCH_KEY, "customer_id")
+
+
 def batch_rule_breaks(batches: dict[str, DataFrame]) -> DataFrame:
     """batch_ids with a row over a text limit or with an id beyond 32 bits, in any of the three batch tables."""
     out = None

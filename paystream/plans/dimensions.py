@@ -75,6 +75,11 @@ def assign_parent(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.draw_parent(dimension(spark, root, "account_batches"), dimension(spark, root, "customers"))
 
 
+def assign_parent_within_limit(spark: SparkSession, root: str) -> DataFrame:
+    """An owner for each batch account that lacks one, so that no customer gets more than three accounts."""
+    return dimensions.draw_parent_within(dimension(spark, root, "account_batches"), dimension(spark, root, "customers"), dimension(spark, root, "accounts"), limit=3)
+
+
 REPORT_SCHEMA = (
     "batch_id bigint, outcome string, customers_added bigint, accounts_added bigint, merchants_added bigint, "
     "customers_total bigint, accounts_total bigint, merchants_total bigint"

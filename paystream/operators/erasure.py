@@ -12,7 +12,6 @@ from pyspark.sql.types import StringType
 
 from paystream.functions import json_body
 from paystream.operators import conform
-from paystream.schemas import POSITION
 
 #: Fields of a message that say nothing about the person; all others go, unknown ones included.
 PAYMENT_FACTS = (
@@ -40,20 +39,23 @@ def departed_customers(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     return customers.join(owners.where("left"), "customer_id", "left_semi").select("customer_id")
 
 
-def naming_messages(log: DataFrame, customer_ids: DataFrame) -> DataFrame:
-    """Position, run and customer_id of the accepted log rows that name one of the customers."""
-    body = json_body.parse_fields(F.col("raw_json"))
-    named = log.where(F.col("reject_reason").isNull()).select(*POSITION, "stored_run", conform.mended_number(body, "customer_id", "int").alias("customer_id"))
-    ids = customer_ids.select(F.col("customer_id").cast("long").alias("_id")).distinct()
-    return named.join(ids, F.col("customer_id").cast("long") == F.col("_id"), "left_semi")
+def distinct_ids(customer_ids: DataFrame) -> DataFrame:
+    return customer_ids.select(F.col("customer_id").cast("long").alias("_id")).distinct()
 
 
-def without_person(log: DataFrame, named: DataFrame) -> DataFrame:
-    """The log rows, those in ``named`` reduced to their payment facts and with the ``erased_customer`` they named.
+def with_erased_customer(log: DataFrame, ids: DataFrame, how: str = "left") -> DataFrame:
+    """Log rows with ``erased_customer``, the customer that an accepted message names if it is among ``distinct_ids``.
 
-    Other rows stay as they are.
+    ``how`` is ``left`` for all rows and ``inner`` for those that name one.
     """
-    found = log.join(named.select(*POSITION, F.col("customer_id").alias("erased_customer")), POSITION, "left")
+    customer = conform.mended_number(json_body.parse_fields(F.col("raw_json")), "customer_id", "int")
+    named = log.withColumn("_named", F.when(F.col("reject_reason").isNull(), customer))
+    found = named.join(ids, F.col("_named").cast("long") == F.col("_id"), how)
+    return found.select(*log.columns, F.col("_id").cast("int").alias("erased_customer"))
+
+
+def without_person(found: DataFrame) -> DataFrame:
+    """Log rows, those with an ``erased_customer`` reduced to their payment facts; other rows stay as they are."""
     # The condition is part of the function's input, so that Python only gets the bodies to rewrite.
     facts = _payment_facts(F.when(F.col("erased_customer").isNotNull(), F.col("raw_json")))
     return found.withColumn("raw_json", F.coalesce(facts, F.col("raw_json")))
@@ -61,6 +63,5 @@ def without_person(log: DataFrame, named: DataFrame) -> DataFrame:
 
 def without_names(customers: DataFrame, customer_ids: DataFrame) -> DataFrame:
     """The customer rows, those of the given ids without name, e-mail and city."""
-    ids = customer_ids.select(F.col("customer_id").cast("long").alias("_id")).distinct()
-    marked = customers.join(ids, F.col("customer_id") == F.col("_id"), "left")
+    marked = customers.join(distinct_ids(customer_ids), F.col("customer_id") == F.col("_id"), "left")
     return marked.withColumns({c: F.when(F.col("_id").isNull(), F.col(c)) for c in PERSONAL_COLUMNS}).drop("_id")

@@ -37,16 +37,18 @@ def erase_messages(spark: SparkSession, store: str, customer_ids: DataFrame, rec
     runs.finish_exchange(spark, path, show)
     log = runs.read_numbered(spark, path, raw_store.STORED_LOG_SCHEMA)
     if log is not None:
-        named = erasure.naming_messages(log, customer_ids).persist()
+        # Stored first, so that their size is known: few ids go to every task, and no message is moved to meet them.
+        ids = erasure.distinct_ids(customer_ids).persist()
         try:
-            touched = _touched_runs(named)
+            ids.count()
+            touched = _touched_runs(erasure.with_erased_customer(log, ids, "inner"))
             if touched:
-                changed = erasure.without_person(log.where(F.col("stored_run").isin(touched)), named)
-                # Files of even size, however unequal the runs are, each sorted by hour like those of a landing.
-                changed = changed.hint("rebalance", F.col("stored_run")).sortWithinPartitions("stored_run", *HOUR_COLUMNS)
+                changed = erasure.without_person(erasure.with_erased_customer(log.where(F.col("stored_run").isin(touched)), ids))
+                # Tasks follow the files of the log, so the new ones are like them in size, and each is sorted by hour.
+                changed = changed.sortWithinPartitions("stored_run", *HOUR_COLUMNS)
                 runs.exchange(spark, path, changed.withColumn("receipt_run", F.lit(runs.next_run(spark, receipt))), show)
         finally:
-            named.unpersist()
+            ids.unpersist()
     found = runs.read(spark, receipt)
     return spark.createDataFrame([], RECEIPT_SCHEMA) if found is None else found
 

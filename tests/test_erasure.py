@@ -1,5 +1,6 @@
 """Erasure of customers against a plain-Python reading, with stops after each write."""
 
+import gzip
 import json
 import pathlib
 
@@ -50,6 +51,8 @@ def _stored_text(folder):
             yield str(pq.ParquetFile(file).read().to_pylist())
         elif file.suffix == ".json":
             yield file.read_text()
+        elif file.name.endswith(".json.gz"):
+            yield gzip.decompress(file.read_bytes()).decode()
 
 
 def test_stopped_erasure_is_completed_and_leaves_no_trace(spark, scratch_dir, monkeypatch):

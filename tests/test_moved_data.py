@@ -25,3 +25,13 @@ def test_snapshot_and_log_are_smaller_than_their_bodies(spark, sf0001, scratch_d
     bodies = raw_store.read_snapshot(spark, scratch_dir).agg(F.sum(F.octet_length("body"))).first()[0]
     files = [file.stat().st_size for file in pathlib.Path(scratch_dir, "snapshot").rglob("part-*")]
     assert files and sum(files) < bodies
+
+
+def test_few_erased_customers_move_no_message(spark, sf0001, scratch_dir):
+    raw_store.land(spark, messages(spark, sf0001), scratch_dir)
+    ids = erasure.distinct_ids(spark.createDataFrame([(1,), (2,)], "customer_id bigint")).persist()
+    ids.count()
+    log = runs.read_numbered(spark, f"{scratch_dir}/log", raw_store.STORED_LOG_SCHEMA)
+    plan = _plan(erasure.without_person(erasure.with_erased_customer(log, ids)))
+    ids.unpersist()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

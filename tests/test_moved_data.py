@@ -27,6 +27,14 @@ def test_snapshot_and_log_are_smaller_than_their_bodies(spark, sf0001, scratch_d
     assert files and sum(files) < bodies
 
 
+def test_rows_of_a_single_run_are_not_merged_again(spark, sf0001, scratch_dir):
+    raw_store.land(spark, messages(spark, sf0001), f"{scratch_dir}/store")
+    landing.follow_log(spark, f"{scratch_dir}/store", scratch_dir, "first_deliveries", 0)
+    found = landing.table(spark, scratch_dir, "first_deliveries")
+    assert "Exchange" not in _plan(found)
+    assert _sorted(found) == _sorted(landing.earliest_delivery(runs.read(spark, f"{scratch_dir}/first_deliveries")))
+
+
 def test_few_erased_customers_move_no_message(spark, sf0001, scratch_dir):
     raw_store.land(spark, messages(spark, sf0001), scratch_dir)
     ids = erasure.distinct_ids(spark.createDataFrame([(1,), (2,)], "customer_id bigint")).persist()

@@ -20,6 +20,21 @@ def _sorted(rows):
     return sorted(map(str, rows.collect()))
 
 
+@pytest.mark.parametrize("topic", [None, "transactions.raw", "transactions-hub"])
+@pytest.mark.parametrize("odd", [False, True])
+def test_chosen_fields_equal_those_of_the_snapshot(spark, sf0001, odd_dir, topic, odd):
+    source = messages(spark, odd_dir if odd else sf0001)
+    columns = [*HOUR_COLUMNS, "record_id", "time_fallback", "topic", "timestamp", *EVENT_COLUMNS]
+    whole = bronze.landed_transactions(source)
+    whole = whole if topic is None else whole.where(F.col("topic") == topic)
+    assert _sorted(bronze.landed_fields(source, EVENT_COLUMNS, topic).select(*columns)) == _sorted(whole.select(*columns))
+
+
+def test_velocity_reads_its_input_once(spark, sf0001):
+    found = reports.customer_velocity(bronze.landed_fields(messages(spark, sf0001), ["event_time", "customer_id"]))
+    assert _plan(found).count("FileScan") == 1
+
+
 def test_snapshot_and_log_are_smaller_than_their_bodies(spark, sf0001, scratch_dir):
     raw_store.land(spark, messages(spark, sf0001), scratch_dir)
     bodies = raw_store.read_snapshot(spark, scratch_dir).agg(F.sum(F.octet_length("body"))).first()[0]

@@ -15,6 +15,10 @@ HOUR = 3600 * 1_000_000
 DAY = 24 * HOUR
 
 
+#: Event columns that ``timed_records`` reads.
+RECORD_FIELDS = ["event_time", "customer_id", "merchant_id", "amount", "is_fraud", "device_id"]
+
+
 def timed_records(landed: DataFrame) -> DataFrame:
     """Landed records that carry a usable event time, with ``t``, its instant in microseconds."""
     # A record without the fallback hour has an instant. A filter on the instant itself would parse each body twice.

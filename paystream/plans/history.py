@@ -28,7 +28,7 @@ def late_arriving_dimensions(spark: SparkSession, root: str) -> DataFrame:
     store = dimensions.load_all(spark, root)
     stored = dimensions.stored_tables(spark, root)
     loaded = {name: dimensions.loaded_table(spark, store, name) for name in stored}
-    return history.late_dimension_rows(landed(spark, root), stored, loaded, dimensions.batch_tables(spark, root))
+    return history.late_dimension_rows(landed(spark, root, ["customer_id", "account_id", "merchant_id"]), stored, loaded, dimensions.batch_tables(spark, root))
 
 
 def customer_at_transaction(spark: SparkSession, root: str) -> DataFrame:

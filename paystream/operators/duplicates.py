@@ -33,7 +33,8 @@ def _near_texts(texts: DataFrame, column: str) -> DataFrame:
     """Pairs (a, b), a before b, of distinct texts that are one edit apart."""
     keyed = texts.select(F.col(column), F.explode(_lookups(F.col(column))).alias("_lookup"))
     left, right = keyed.withColumnRenamed(column, "a"), keyed.withColumnRenamed(column, "b")
-    return left.join(right, "_lookup").where((F.col("a") < F.col("b")) & _near(F.col("a"), F.col("b"))).select("a", "b").distinct()
+    # There are many lookups to a text, more than their size seems to Spark, so neither side may go to every task.
+    return left.join(right.hint("merge"), "_lookup").where((F.col("a") < F.col("b")) & _near(F.col("a"), F.col("b"))).select("a", "b").distinct()
 
 
 def duplicate_customers(customers: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def duplicate_customers(customers: DataFrame) -> DataFrame:
         found = near.join(named.withColumnRenamed("email", side), side)
         return found.select("a", "b", F.col("name").alias(f"name_{side}"), F.explode(_lookups(F.col("name"))).alias("_lookup"))
 
-    alike = names_of("a").join(names_of("b"), ["a", "b", "_lookup"]).where(_near(F.col("name_a"), F.col("name_b"))).select("a", "b").distinct()
+    alike = names_of("a").join(names_of("b").hint("merge"), ["a", "b", "_lookup"]).where(_near(F.col("name_a"), F.col("name_b"))).select("a", "b").distinct()
 
     # What joins customers: a shared e-mail, or a pair of e-mails with like names.
     shared = known.join(emails.where("customers > 1").select("email"), "email").select("customer_id", F.xxhash64("email").alias("device_id"))

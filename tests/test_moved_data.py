@@ -58,3 +58,10 @@ def test_few_erased_customers_move_no_message(spark, sf0001, scratch_dir):
     plan = _plan(erasure.without_person(erasure.with_erased_customer(log, ids)))
     ids.unpersist()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_lookups_of_texts_are_not_sent_to_every_task(spark):
+    texts = spark.createDataFrame([("anna@x.test",), ("ana@x.test",), ("bo@x.test",)], "email string")
+    found = duplicates._near_texts(texts, "email")
+    assert "BroadcastHashJoin" not in _plan(found)
+    assert [tuple(row) for row in found.collect()] == [("ana@x.test", "anna@x.test")]

@@ -48,9 +48,10 @@ def receipts(messages: DataFrame, topic: DataFrame, max_message_bytes: int = MAX
     """Per message whether the topic holds it, where, and otherwise why not."""
     places = topic.select(*RECORD, F.col("partition").alias("target_partition"), F.col("offset").alias("target_offset"))
     delivered = F.col("target_offset").isNotNull()
-    reason = F.coalesce(too_long(max_message_bytes), F.lit("not sent"))
-    return messages.join(places, RECORD, "left").select(
-        *RECORD, delivered.alias("delivered"), "target_partition", "target_offset", F.when(~delivered, reason).alias("error")
+    # Told before the join, so that no message is moved for it.
+    reasons = messages.select(*RECORD, F.coalesce(too_long(max_message_bytes), F.lit("not sent")).alias("_reason"))
+    return reasons.join(places, RECORD, "left").select(
+        *RECORD, delivered.alias("delivered"), "target_partition", "target_offset", F.when(~delivered, F.col("_reason")).alias("error")
     )
 
 

@@ -117,3 +117,11 @@ def test_landing_stopped_after_each_write_ends_the_same(spark, sf0001, scratch_d
     assert _set(landing.ingest_counts(spark, out), summary.columns) == _set(summary)
     snapshot = landing.snapshot(spark, out)
     assert _set(snapshot) == _set(bronze.landed_snapshot(messages), snapshot.columns)
+
+
+def test_current_state_moves_the_delivery_order_once(spark, sf0001, capsys):
+    state = silver.reduce_by_id(silver.typed_messages(silver.accepted_messages(read_messages(spark, sf0001))))
+    assert state.columns == silver.STATE_COLUMNS
+    state.explain()
+    plan = capsys.readouterr().out
+    assert "max(struct(timestamp" in plan and "max_by" not in plan

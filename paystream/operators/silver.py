Fraud consistency check parses each message body once

Symptom: check_fraud_consistency spent nearly all its time after the shuffle, parsing JSON.
Evidence: Spark moved the filters on label and bands below the step that reads the fields, so each filter parsed the body again for every field it names. On 666,478 messages that stage took 58 of 60 task seconds.
Fix: project_transactions can read the fields before copies of a message are dropped. The filters then work on plain columns, and only the four fields in use are shuffled, not the bodies.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1938 -> 384 s, shuffle 1.48 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 82 -> 25 s, peak JVM execution memory of a task 386 -> 117 MB; at 6 GB of input CPU 10362 -> 1395 s, shuffle 8.92 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 4.24 GB, longest task 69 -> 32 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 1927 -> 403 s, shuffle 1.48 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 79 -> 29 s, peak JVM execution memory of a task 386 -> 117 MB.

@@ -8,6 +8,8 @@ a batch is reduced by id before it meets the stored table, and hot ids are combi
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +22,19 @@ STATE_VALUE_COLUMNS = ["topic", "partition", "offset", "timestamp", *[c for c in
 STATE_COLUMNS = ["transaction_id", *STATE_VALUE_COLUMNS, "versions", "first_timestamp"]
 
 
-def accepted_messages(messages: DataFrame) -> DataFrame:
-    """Distinct accepted messages with their broker columns, decoded text (raw_json), hour and record id."""
-    return (
-        bronze.classify_messages(bronze.distinct_messages(messages))
-        .where(F.col("reject_reason").isNull())
-        .drop("reject_reason")
-    )
+def accepted_messages(messages: DataFrame, read: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Distinct accepted messages with their broker columns, decoded text (raw_json), hour and record id.
+
+    ``read`` may add columns read from the text before copies are dropped.
+    """
+    if read is None:
+        judged = bronze.classify_messages(bronze.distinct_messages(messages))
+    else:
+        judged = bronze.classify_messages(messages, keep_body=True)
+        # Rejected texts are not searched for fields.
+        readable = judged.withColumn("raw_json", F.when(F.col("reject_reason").isNull(), F.col("raw_json")))
+        judged = bronze.distinct_messages(read(readable))
+    return judged.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 def typed_messages(accepted: DataFrame) -> DataFrame:
@@ -34,9 +42,14 @@ def typed_messages(accepted: DataFrame) -> DataFrame:
     return bronze.with_typed_columns(accepted, "raw_json")
 
 
-def project_transactions(messages: DataFrame) -> DataFrame:
-    """One typed row per distinct accepted message, with its position."""
-    return typed_messages(accepted_messages(messages)).select(*POSITION, *EVENT_COLUMNS)
+def project_transactions(messages: DataFrame, read_first: bool = False) -> DataFrame:
+    """One typed row per distinct accepted message, with its position.
+
+    Set ``read_first`` for a job that uses few fields or filters by them: fields are then read before copies are
+    dropped, so only those it uses are moved, and its filters don't parse the bodies again.
+    """
+    typed = accepted_messages(messages, typed_messages) if read_first else typed_messages(accepted_messages(messages))
+    return typed.select(*POSITION, *EVENT_COLUMNS)
 
 
 def _latest_version() -> Column:

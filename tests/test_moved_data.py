@@ -1,13 +1,15 @@
 """How much the jobs store and move: bodies are parsed once, moved once and stored compressed."""
 
+import datetime
 import pathlib
 
 import pytest
 from pyspark.sql import functions as F
 
-from paystream.operators import bronze, duplicates, erasure, reports
-from paystream.plans.common import messages
-from paystream.schemas import EVENT_COLUMNS, HOUR_COLUMNS
+from paystream.operators import bronze, duplicates, erasure, reports, silver
+from paystream.plans.common import messages, prepare
+from paystream.plans.quality import check_fraud_consistency
+from paystream.schemas import EVENT_COLUMNS, HOUR_COLUMNS, MESSAGE_SCHEMA
 from paystream.sources import raw_store, runs
 from paystream.streaming import landing
 
@@ -30,6 +32,37 @@ def test_chosen_fields_equal_those_of_the_snapshot(spark, sf0001, odd_dir, topic
     assert _sorted(bronze.landed_fields(source, EVENT_COLUMNS, topic).select(*columns)) == _sorted(whole.select(*columns))
 
 
+# Made up for the tests: bodies that land, some with odd values, and one of each kind that is rejected.
+BODIES = [
+    b'{"transaction_id": "a", "customer_id": 7, "amount": 9000.5, "status": "pending", "is_fraud": 1, "risk_score": 3}',
+    b'{"transaction_id": "b", "customer_id": "7", "amount": NaN, "status": "completed", "is_fraud": 0, "risk_score": 12}',
+    b'{"transaction_id": null, "amount": 12, "amount": 13, "is_fraud": 0}',
+    b"{}",
+    b'{"is_fraud": 1',
+    b"[1]",
+    b"\xff",
+    None,
+]
+
+
+def _made_up_messages(spark):
+    at = datetime.datetime(2025, 6, 1, 12)
+    rows = [(None, body, "transactions.raw", 0, offset, at) for offset, body in enumerate(BODIES)]
+    prepare(spark)
+    return spark.createDataFrame([*rows, *rows[:5]], MESSAGE_SCHEMA)
+
+
+def test_fields_read_before_copies_are_dropped_are_the_same(spark, odd_dir):
+    for source in (_made_up_messages(spark), messages(spark, odd_dir), messages(spark, odd_dir).limit(0)):
+        assert _sorted(silver.project_transactions(source, read_first=True)) == _sorted(silver.project_transactions(source))
+
+
+def test_fraud_consistency_parses_no_body_again_to_filter(spark, sf0001):
+    found = check_fraud_consistency(spark, sf0001)
+    after_shuffle, moved, before_shuffle = _plan(found).partition("Exchange")
+    assert moved and "parseJson" in before_shuffle and "parseJson" not in after_shuffle
+
+
 def test_velocity_reads_its_input_once(spark, sf0001):
     found = reports.customer_velocity(bronze.landed_fields(messages(spark, sf0001), ["event_time", "customer_id"]))
     assert _plan(found).count("FileScan") == 1

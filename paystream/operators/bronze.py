Landed transactions keep their parsed body for filters

Symptom: amount_outliers, like other reports that filter landed transactions by an event field, spent most of its time parsing JSON after the shuffle.
Evidence: Spark moved each filter on customer or amount below the step that reads the fields, so it parsed the body again for every mention of a field. Both stages that read the snapshot did this; together they took 148 of 177 task seconds on 666,478 messages.
Fix: the aggregation that finds the last write of each record now also parses its body. Filters and fields above it use that one parse.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1598 -> 927 s, shuffle 2.19 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 8398 -> 4031 s, shuffle 13.50 -> 13.50 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 4.56 GB, longest task 42 -> 38 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1582 -> 895 s, shuffle 2.19 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -88,34 +88,49 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def _last_writes(log: DataFrame, values: Sequence[str]) -> DataFrame:
+def _stored_text(raw_json: Column) -> Column:
+    """A body as the snapshot holds it, on one line."""
+    return F.translate(raw_json, "\r\n", "  ")
+
+
+def _last_writes(log: DataFrame, values: Sequence[str], keep_body: bool = False) -> DataFrame:
     """For each (hour, record id) of accepted log rows, the values of the last write with its topic and broker time.
 
+    With ``keep_body``, also its parsed body in ``_body``.
+
     Copies of one message are identical, so no separate de-duplication is needed before this aggregation; the
     aggregation combines map-side, so a hot hour or a shared record id such as ``None`` does not pile up rows.
     """
     order = F.struct(*[F.col(c) for c in WRITE_ORDER])
     winner = F.max_by(F.struct("reject_reason", "time_fallback", "topic", "timestamp", *values), order)
+    # Parsed as part of the aggregation, a body is not parsed again by each later filter on one of its fields.
+    body = [json_body.parse_fields(_stored_text(winner["raw_json"])).alias("_body")] if keep_body else []
     # Rejects are combined apart and dropped afterwards: a filter before would judge each message twice.
     return (
         log.groupBy(*HOUR_COLUMNS, "record_id", F.col("reject_reason").isNull().alias("_accepted"))
-        .agg(winner.alias("_w"))
+        .agg(winner.alias("_w"), *body)
         .where(F.col("_w.reject_reason").isNull())
-        .select(*HOUR_COLUMNS, "record_id", *[F.col(f"_w.{c}").alias(c) for c in ("time_fallback", "topic", "timestamp", *values)])
+        .select(
+            *HOUR_COLUMNS,
+            "record_id",
+            *[F.col(f"_w.{c}").alias(c) for c in ("time_fallback", "topic", "timestamp", *values)],
+            *(["_body"] if keep_body else []),
+        )
     )
 
 
-def latest_per_key(log: DataFrame) -> DataFrame:
+def latest_per_key(log: DataFrame, keep_body: bool = False) -> DataFrame:
     """The snapshot: for each (hour, record id) of accepted log rows, the body of the last write with its topic and
-    broker time."""
-    return _last_writes(log, ["raw_json"]).select(
+    broker time, and the parsed body in ``_body`` if ``keep_body`` is set."""
+    return _last_writes(log, ["raw_json"], keep_body).select(
         *HOUR_COLUMNS,
         "record_id",
         object_key().alias("object_key"),
-        F.translate(F.col("raw_json"), "\r\n", "  ").alias("body"),
+        _stored_text(F.col("raw_json")).alias("body"),
         "time_fallback",
         "topic",
         "timestamp",
+        *(["_body"] if keep_body else []),
     )
 
 
@@ -149,17 +164,18 @@ def with_typed_columns(df: DataFrame, text_column: str, fields: Sequence[str] =
     return staged.select("*", *cols).drop("_body")
 
 
-def landed_snapshot(messages: DataFrame) -> DataFrame:
+def landed_snapshot(messages: DataFrame, keep_body: bool = False) -> DataFrame:
     """Messages to snapshot without writing: classify, keep accepted, last write per (hour, record id).
 
-    Copies of a message are identical rows, so they need no de-duplication shuffle of their own here.
+    Copies of a message are identical rows, so they need no de-duplication shuffle of their own here. The parsed
+    body is kept in ``_body`` if ``keep_body`` is set.
     """
-    return latest_per_key(classify_messages(messages))
+    return latest_per_key(classify_messages(messages), keep_body)
 
 
 def landed_transactions(messages: DataFrame) -> DataFrame:
     """The snapshot with the typed event columns of each stored body."""
-    return with_typed_columns(landed_snapshot(messages), "body")
+    return with_typed_columns(landed_snapshot(messages, keep_body=True), "body")
 
 
 def landed_fields(messages: DataFrame, fields: Sequence[str], topic: str | None = None) -> DataFrame:

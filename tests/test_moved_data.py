@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from paystream.operators import bronze, duplicates, erasure, reports, silver
 from paystream.plans.common import messages, prepare
 from paystream.plans.quality import check_fraud_consistency
+from paystream.plans.reports import amount_outliers
 from paystream.schemas import EVENT_COLUMNS, HOUR_COLUMNS, MESSAGE_SCHEMA
 from paystream.sources import raw_store, runs
 from paystream.streaming import landing
@@ -63,6 +64,17 @@ def test_fraud_consistency_parses_no_body_again_to_filter(spark, sf0001):
     assert moved and "parseJson" in before_shuffle and "parseJson" not in after_shuffle
 
 
+def test_snapshot_fields_of_odd_bodies(spark):
+    source, columns = _made_up_messages(spark), [*HOUR_COLUMNS, "record_id", *EVENT_COLUMNS]
+    found = _sorted(bronze.landed_transactions(source).select(*columns))
+    assert len(found) == 4 and found == _sorted(bronze.landed_fields(source, EVENT_COLUMNS).select(*columns))
+
+
+def test_amount_outliers_parse_no_body_again_to_filter(spark, sf0001):
+    after_snapshot, snapshot, _ = _plan(amount_outliers(spark, sf0001)).partition("SortAggregate")
+    assert snapshot and "customer_id" in after_snapshot and "parseJson" not in after_snapshot
+
+
 def test_velocity_reads_its_input_once(spark, sf0001):
     found = reports.customer_velocity(bronze.landed_fields(messages(spark, sf0001), ["event_time", "customer_id"]))
     assert _plan(found).count("FileScan") == 1

Line breaks in stored bodies are replaced without looking up each character

Symptom: amount_outliers still spent much of its time on landed bodies after each was parsed only once.
Evidence: line breaks were replaced with translate, which looks up every character of every body in a map; landed bodies went through it twice in each of two stages.
Fix: plain text replacement of the two line-break characters, with the same result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1598 -> 927 s, shuffle 2.19 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 8398 -> 4031 s, shuffle 13.50 -> 13.50 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 4.56 GB, longest task 42 -> 38 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1582 -> 895 s, shuffle 2.19 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -90,7 +90,8 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 
 def _stored_text(raw_json: Column) -> Column:
     """A body as the snapshot holds it, on one line."""
-    return F.translate(raw_json, "\r\n", "  ")
+    # translate would look up every character of the body.
+    return F.replace(F.replace(raw_json, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
 def _last_writes(log: DataFrame, values: Sequence[str], keep_body: bool = False) -> DataFrame:

@@ -87,6 +87,19 @@ def test_snapshot_and_log_are_smaller_than_their_bodies(spark, sf0001, scratch_d
     assert files and sum(files) < bodies
 
 
+def test_hourly_totals_do_not_search_the_log_for_their_hours(spark, scratch_dir, monkeypatch):
+    source = _made_up_messages(spark)
+    for run, batch in enumerate([source.where("offset < 3"), source, source]):
+        raw_store.land(spark, batch, scratch_dir, run)
+    hours = [sorted(raw_store.touched_hours(raw_store.read_log(spark, scratch_dir, run, run))) for run in range(3)]
+    assert hours[0] and hours[1] and not hours[2]
+    monkeypatch.delattr(raw_store, "touched_hours")
+    assert [sorted(raw_store.rebuilt_hours(spark, scratch_dir, run)) for run in range(3)] == hours
+    totals = landing.touched_hour_totals(spark, scratch_dir, 1).drop("landing")
+    assert _sorted(totals) == _sorted(reports.hourly_totals(bronze.landed_transactions(source)))
+    assert landing.touched_hour_totals(spark, scratch_dir, 2).isEmpty()
+
+
 def test_rows_of_a_single_run_are_not_merged_again(spark, sf0001, scratch_dir):
     raw_store.land(spark, messages(spark, sf0001), f"{scratch_dir}/store")
     landing.follow_log(spark, f"{scratch_dir}/store", scratch_dir, "first_deliveries", 0)
